@@ -7,6 +7,7 @@ their files under the shared folder the cluster names in
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -36,17 +37,20 @@ def build_session(master: str | None = None, app_name: str = "postpulse",
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Falls back to the folder set with ``SparkContext.setCheckpointDir``.
-    Raises when neither is set, since writing jobs need a folder every
-    executor can reach.
+    Falls back to the folder set with ``SparkContext.setCheckpointDir``.  A
+    local-mode session with neither gets a scratch folder of its own (all its
+    tasks share one machine); on a cluster an unset folder is an error, since
+    writing jobs need a folder every executor can reach.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    value = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not value:
-        value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        value = sc.getCheckpointDir()
     if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="postpulse-shared-"))
+        value = sc.getCheckpointDir()
     return value.rstrip("/")
 
 
