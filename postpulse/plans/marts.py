@@ -75,3 +75,29 @@ def author_active_buckets(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_authors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return models.top_authors(tables.posts(spark, folder), k)
+
+
+# Embedded in-memory Derby: lives inside this Spark application's JVM, so it
+# serves local-mode sessions only.  A cluster passes its database URL instead.
+LOCAL_JDBC_URL = "jdbc:derby:memory:postpulse;create=true"
+
+
+def jdbc_url(spark: SparkSession, url: str | None = None) -> str:
+    """The given URL, else ``spark.postpulse.jdbc.url`` from the session, else embedded Derby."""
+    return url or spark.conf.get("spark.postpulse.jdbc.url", None) or LOCAL_JDBC_URL
+
+
+def export_mart_jdbc(spark: SparkSession, folder: str, url: str | None = None,
+                     table: str = "ACTIVITY_10MIN", properties: dict | None = None) -> DataFrame:
+    """Replace a database table with the 10-minute mart for dashboards, and read it back.
+
+    The mart is one row per bucket, so the write is small whatever the post
+    volume.  Timestamps keep microseconds (the database column is TIMESTAMP).
+    """
+    from postpulse.sinks.jdbc import read_jdbc_table, replace_jdbc_table
+    url = jdbc_url(spark, url)
+    replace_jdbc_table(models.activity_10min(*_inputs(spark, folder)), url, table, properties)
+    back = read_jdbc_table(spark, url, table, properties)
+    return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c)
+                         for c in ("trunc_10_minute", "count_tweets", "count_users", "csum_tweets", "csum_users")]) \
+        .orderBy(F.col("trunc_10_minute").asc_nulls_last())

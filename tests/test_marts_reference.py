@@ -15,3 +15,19 @@ CASES = ["posts_distinct", "posts_with_authors", "activity_10min", "activity_hou
 def test_matches_reference_sql(spark, sf01, name):
     df = getattr(marts, name)(spark, sf01)
     assert_same_rows(df, reference_sql("postpulse.operators", name), sf01)
+
+
+def test_mart_exported_over_jdbc_twice(spark, sf01):
+    first = marts.export_mart_jdbc(spark, sf01)
+    assert_same_rows(first, reference_sql("postpulse.operators", "activity_10min"), sf01)
+    again = marts.export_mart_jdbc(spark, sf01)
+    assert [tuple(r) for r in again.collect()] == [tuple(r) for r in first.collect()]
+
+
+def test_mart_stored_as_table_and_views_exposed(spark, sf01):
+    df = marts.activity_10min(spark, sf01)
+    rows = df.collect()
+    assert [r.trunc_10_minute for r in rows[:-1]] == sorted(r.trunc_10_minute for r in rows[:-1])
+    assert spark.table("postpulse.activity_10min").count() == len(rows)
+    assert spark.table("posts_with_authors").count() == spark.table("posts_distinct").count()
+    assert rows[-1].csum_tweets == spark.table("posts_distinct").count()
