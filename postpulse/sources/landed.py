@@ -25,18 +25,20 @@ def read_zone(spark: SparkSession, root: str, entity: str, schema: T.StructType,
     With ``keep_bad`` the ``_corrupt_record`` column and the source file path
     are kept, so bad lines can be quarantined; otherwise bad lines are dropped.
     """
-    fields = list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True),
-                                    T.StructField("ingest_date", T.DateType(), True)]
-    reader = (spark.read.schema(T.StructType(fields))
-              .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-              .option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
+    if keep_bad:
+        fields = list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)]
+        reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
+    else:
+        fields = list(schema.fields)
+        reader = spark.read.option("mode", "DROPMALFORMED")
+    fields.append(T.StructField("ingest_date", T.DateType(), True))
+    reader = reader.schema(T.StructType(fields)).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
     df = reader.json(zone_path(root, entity))
     if day is not None:
         df = df.where(F.col("ingest_date") == F.lit(day).cast("date"))
-    df = df.withColumn("_source_file", F.col("_metadata.file_path"))
     if keep_bad:
-        return df
-    return df.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "_source_file")
+        return df.withColumn("_source_file", F.col("_metadata.file_path"))
+    return df
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:
