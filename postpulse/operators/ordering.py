@@ -32,6 +32,9 @@ def dense_index(df: DataFrame, group_cols: list[str], order_cols: list, name: st
     if not group_cols:
         # One row per task: bounded by the partition count, so broadcasting it is safe.
         offsets = F.broadcast(offsets)
-    joined = ranged.join(offsets, ["_task", *group_cols])
+    offsets = offsets.select(F.col("_task").alias("_o_task"), *[F.col(c).alias(f"_o_{c}") for c in group_cols],
+                             "_first", "_offset")
+    cond = [ranged["_task"] == offsets["_o_task"]] + [ranged[c].eqNullSafe(offsets[f"_o_{c}"]) for c in group_cols]
+    joined = ranged.join(offsets, cond)
     return joined.withColumn(name, (F.lit(start) + F.col("_offset") + F.col("_seq") - F.col("_first")).cast("long")) \
-        .drop("_task", "_seq", "_first", "_n", "_offset")
+        .drop("_task", "_seq", "_first", "_offset", "_o_task", *[f"_o_{c}" for c in group_cols])

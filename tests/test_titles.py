@@ -86,3 +86,13 @@ def test_typed_load_splits_rows(spark, data_root, scratch):
     assert rejected.count() > 0
     inferred = titles.titles_csv_infer_scan(spark, path, root=scratch + "-infer")
     assert inferred.count() == t.count() and "id_movie" in inferred.columns
+
+
+def test_dense_index_keeps_null_groups_and_spreads_a_hot_group(spark):
+    from postpulse.operators.ordering import dense_index
+    # Made-up rows: one group holds most rows, one group key is NULL.
+    rows = [("hot", i) for i in range(3000)] + [(None, i) for i in range(5)] + [("cold", i) for i in range(7)]
+    df = spark.createDataFrame(rows, "g string, pos long").repartition(9)
+    got = dense_index(df, ["g"], ["pos"], "idx").collect()
+    assert len(got) == len(rows)
+    assert all(r.idx == r.pos for r in got)
