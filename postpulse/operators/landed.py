@@ -172,7 +172,9 @@ def relanded_files(lines: DataFrame) -> DataFrame:
                   .where((F.col("_size") > 1) & (F.col("path") != F.col("original_path")))
                   .select("path", "original_path", "n_lines"))
     copy_lines = lines.select("path", "byte_pos", "line").join(candidates, "path")
-    orig_lines = lines.select(F.col("path").alias("original_path"), "byte_pos", F.col("line").alias("_oline"))
+    originals = candidates.select(F.col("original_path").alias("_orig")).distinct()
+    orig_lines = (lines.join(originals, lines["path"] == originals["_orig"], "left_semi")
+                  .select(F.col("path").alias("original_path"), "byte_pos", F.col("line").alias("_oline")))
     matched = (copy_lines.join(orig_lines, ["original_path", "byte_pos"])
                .where(F.col("line") == F.col("_oline"))
                .groupBy("path", "original_path", "n_lines").agg(F.count(F.lit(1)).alias("_matched")))

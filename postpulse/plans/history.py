@@ -7,7 +7,7 @@ batch) once gives everything any week needs, so no week re-reads the posts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postpulse.functions.time import bucket_start
 from postpulse.operators.models import known_author_ids, running_totals
@@ -38,17 +38,34 @@ def mart_from_counts(counts: DataFrame) -> DataFrame:
     return running_totals(per_bucket, "trunc_10_minute")
 
 
+def first_delivery_by_bucket(posts: DataFrame, authors: DataFrame) -> DataFrame:
+    """(bucket, first_batch, new_posts, new_users): what each batch adds to each bucket.
+
+    new_posts: distinct posts first delivered by that batch.  new_users:
+    matched authors whose first post in the bucket came with that batch.
+    One row per bucket and batch, so a week's mart reads a bucket-sized table.
+    """
+    counts = first_delivery_counts(posts, authors)
+    posts_by = counts.groupBy("bucket", "first_batch").agg(F.sum("n_posts").alias("new_posts"))
+    users_by = (counts.where("matched").groupBy("bucket", "author_id").agg(F.min("first_batch").alias("first_batch"))
+                .groupBy("bucket", "first_batch").agg(F.count(F.lit(1)).alias("new_users")))
+    both = (posts_by.withColumn("new_users", F.lit(0).cast("long"))
+            .unionByName(users_by.withColumn("new_posts", F.lit(0).cast("long"))))
+    return both.groupBy("bucket", "first_batch").agg(F.sum("new_posts").alias("new_posts"),
+                                                     F.sum("new_users").alias("new_users"))
+
+
 def weekly_snapshots(spark: SparkSession, posts: DataFrame, authors: DataFrame, base: str,
                      stop_after: int | None = None) -> DataFrame:
     """Store the mart as of each batch date, oldest first, resuming at the first week not stored.
 
-    The first-delivery counts are written once; week d's mart keeps the
-    counts with first_batch <= d.  A week is stored when its folder has
-    Spark's success marker.
+    What each batch adds per bucket is written once; week d's mart sums the
+    additions of batches <= d.  A week is stored when its folder has Spark's
+    success marker.
     """
     counts_path = f"{base}/first_delivery"
     if not hadoop_path_exists(spark, f"{counts_path}/_SUCCESS"):
-        first_delivery_counts(posts, authors).write.mode("overwrite").parquet(counts_path)
+        first_delivery_by_bucket(posts, authors).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
     weeks = sorted(str(r[0]) for r in posts.select("ingest_date").distinct().collect())
     built = 0
@@ -58,8 +75,11 @@ def weekly_snapshots(spark: SparkSession, posts: DataFrame, authors: DataFrame,
             continue
         if stop_after is not None and built >= stop_after:
             break
-        mart_from_counts(counts.where(F.col("first_batch") <= F.lit(week).cast("date"))) \
-            .write.mode("overwrite").parquet(target)
+        per_bucket = (counts.where(F.col("first_batch") <= F.lit(week).cast("date")).groupBy("bucket")
+                      .agg(F.sum("new_posts").cast("long").alias("count_tweets"),
+                           F.sum("new_users").cast("long").alias("count_users"))
+                      .withColumnRenamed("bucket", "trunc_10_minute"))
+        running_totals(per_bucket, "trunc_10_minute").write.mode("overwrite").parquet(target)
         built += 1
     marts = spark.read.parquet(f"{base}/marts")
     return (marts.groupBy(F.col("as_of").cast("date").alias("as_of")).agg(
@@ -84,13 +104,12 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_date: str, state: s
     keys_path, deltas_path = f"{state}/keys", f"{state}/deltas"
     new = batch.select(*POST_KEY).distinct().withColumn("day", F.to_date("created_at"))
     if hadoop_path_exists(spark, keys_path):
-        days = [r[0] for r in new.select("day").distinct().collect()]
         seen = spark.read.parquet(keys_path).where(F.col("batch") < F.lit(batch_date).cast("date"))
-        known_days = [d for d in days if d is not None]
-        cond = F.col("day").isin(known_days) if known_days else F.lit(False)
-        if None in days:
-            cond = cond | F.col("day").isNull()
-        seen = seen.where(cond).select(*POST_KEY, "day")
+        # Only the creation days this batch touches: a semi join on the partition column,
+        # which dynamic partition pruning turns into a pruned scan of the key state.
+        touched = new.select(F.col("day").alias("_day")).where(F.col("_day").isNotNull()).distinct()
+        seen = (seen.join(touched, seen["day"] == touched["_day"], "left_semi")
+                .unionByName(seen.where(F.col("day").isNull())).select(*POST_KEY, "day"))
         new = new.join(seen, [new[c].eqNullSafe(seen[c]) for c in (*POST_KEY, "day")], "left_anti")
     new = new.withColumn("batch", F.lit(batch_date).cast("date"))
     (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -54,3 +54,7 @@ def activity_10min_approx(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_authors_approx(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     return approx.top_authors_approx(tables.posts(spark, folder), k)
+
+
+def hashtag_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    return hashtags.hashtag_daily_counts(tables.posts(spark, folder))

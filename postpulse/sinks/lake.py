@@ -63,3 +63,13 @@ def write_compacted_lines(lines: DataFrame, path: str, files_per_day: int = 1) -
     (lines.withColumn("_slot", slot).repartition("ingest_date", "_slot")
      .select("ingest_date", "line")
      .write.mode("overwrite").option("lineSep", "\n").partitionBy("ingest_date").text(path))
+
+
+def stamp_run_date(df: DataFrame, run_date) -> DataFrame:
+    """Label every row of a batch with its run date (one value for the whole run)."""
+    return df.withColumn("ingest_date", F.lit(str(run_date)).cast("date"))
+
+
+def append_history(df: DataFrame, root: str, entity: str) -> None:
+    """Append rows to the history unchanged (no replacement: a rerun adds the day again)."""
+    df.write.mode("append").partitionBy("ingest_date").options(**JSON_OPTIONS).json(zone_path(root, entity))

@@ -45,3 +45,14 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
     """Read text lines under ``root`` split on '\\n' only, with their file path."""
     return (spark.read.option("lineSep", "\n").text(root)
             .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
+
+
+def read_json_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
+    """Read several JSON-lines files or folders as one bag of rows, aligned by column name.
+
+    One multi-path scan with a declared schema: a field missing from older
+    files is NULL there, and a field only newer files carry is kept.  Each row
+    keeps the file it came from.
+    """
+    return (spark.read.schema(schema).option("mode", "PERMISSIVE").json(paths)
+            .withColumn("_source_file", F.col("_metadata.file_path")))

@@ -113,3 +113,35 @@ def test_incremental_mart_resumes_and_reapplies(spark, data_root, scratch):
     history.apply_batch(spark, posts.where(F.col("ingest_date") == first_batch), first_batch, scratch)
     again = history.incremental_mart(spark, posts, authors, scratch)
     assert_same_rows(again, reference_sql("postpulse.operators", "activity_10min"), folder)
+
+
+def test_small_lake_helpers(spark, scratch):
+    from postpulse.operators.hashtags import authors_of_posts
+    from postpulse.sinks.lake import append_history, stamp_run_date
+    from postpulse.sources.landed import read_json_files, read_zone
+    from postpulse import schemas
+    # Made-up records: the second file carries a field the first lacks.
+    a = spark.createDataFrame([("1", "x")], "id string, text string")
+    b = spark.createDataFrame([("2", "y", "en")], "id string, text string, lang string")
+    a.write.json(scratch + "/f1")
+    b.write.json(scratch + "/f2")
+    both = read_json_files(spark, [scratch + "/f1", scratch + "/f2"], schemas.POST_LINE_FIELDS)
+    assert sorted((r.id, r.lang) for r in both.collect()) == [("1", None), ("2", "en")]
+    day = stamp_run_date(a.withColumn("author_id", F.lit(None).cast("string"))
+                         .withColumn("created_at", F.lit(None).cast("string")), "2024-01-07")
+    append_history(day, scratch + "/hist", "posts")
+    append_history(day, scratch + "/hist", "posts")
+    assert read_zone(spark, scratch + "/hist", "posts", schemas.LAKE_POST).count() == 2
+    authors = spark.createDataFrame([(1, "a"), (1, "a2"), (2, "b")], "id long, name string")
+    posts = spark.createDataFrame([(10, 1), (11, 1), (12, None)], "id long, author_id long")
+    assert sorted(tuple(r) for r in authors_of_posts(authors, posts).collect()) == [(1, "a"), (1, "a2")]
+
+
+def test_snapshot_from_database(spark, data_root, scratch):
+    from postpulse.plans.marts import jdbc_url
+    from postpulse.plans.titles import export_snapshot_from_jdbc
+    from postpulse.sinks.jdbc import replace_jdbc_table
+    folder = f"{data_root}/odd"
+    replace_jdbc_table(tables.titles(spark, folder), jdbc_url(spark), "TITLES_SRC")
+    back = export_snapshot_from_jdbc(spark, jdbc_url(spark), "TITLES_SRC", scratch)
+    assert spark_rows(back) == spark_rows(tables.titles(spark, folder))

@@ -14,3 +14,27 @@ CASES = ["ingest_batch_summary", "late_arriving_posts", "edited_post_versions",
 def test_matches_reference_sql(spark, sf01, name):
     df = getattr(reports, name)(spark, sf01)
     assert_same_rows(df, reference_sql("postpulse.operators", name), sf01)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_hashtag_daily_counts(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    assert_same_rows(reports.hashtag_daily_counts(spark, path),
+                     reference_sql("postpulse.operators", "hashtag_daily_counts"), path)
+
+
+def test_newest_cutoff_day():
+    from postpulse.operators.hashtags import newest_cutoff_day
+    counts = [("2024-01-03", 5), ("2024-01-02", 4), (None, 7), ("2024-01-01", 9)]
+    assert newest_cutoff_day(counts, 5) == "2024-01-03"
+    assert newest_cutoff_day(counts, 6) == "2024-01-02"
+    assert newest_cutoff_day(counts, 18) == "2024-01-01"
+    assert newest_cutoff_day(counts, 19) is None
+
+
+@pytest.mark.parametrize("n", [1, 7, 150, 100000])
+def test_newest_tag_posts_any_cap(spark, sf01, n):
+    from postpulse.operators.hashtags import newest_tag_posts
+    from postpulse.sources import tables
+    sql = reference_sql("postpulse.operators", "newest_tag_posts").replace("LIMIT 20000", f"LIMIT {n}")
+    assert_same_rows(newest_tag_posts(tables.posts(spark, sf01), "EmberCrown", n), sql, sf01)
