@@ -1,8 +1,10 @@
 """Approximate counts for very large histories.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) with a 1%
-relative standard deviation, so the stated 5% bound lies five deviations
-out.  Heavy hitters use mergeable Misra-Gries summaries: each partition keeps
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``, Apache
+DataSketches) with 2^14 buckets, a relative standard error under 1%, so the
+stated 5% bound lies more than five deviations out.  A sketch starts as a
+short list and grows only with its cardinality, so thousands of small
+per-bucket sketches stay cheap, and sketches merge across partitions.  Heavy hitters use mergeable Misra-Gries summaries: each partition keeps
 at most ``counters`` authors, the summaries are summed per author, and every
 estimate undercounts by at most (all rows) / (counters + 1).
 """
@@ -14,13 +16,13 @@ from pyspark.sql import DataFrame, functions as F
 from postpulse.functions.time import bucket_start
 from postpulse.operators.models import known_author_ids, posts_distinct, running_totals
 
-HLL_RSD = 0.01
+HLL_LG_K = 14
 
 
 def distinct_authors_approx(posts: DataFrame) -> DataFrame:
     """Estimated distinct non-NULL author ids per ingest_date."""
     return posts.groupBy("ingest_date").agg(
-        F.approx_count_distinct("author_id", HLL_RSD).cast("long").alias("approx_authors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("author_id", HLL_LG_K)).cast("long").alias("approx_authors"))
 
 
 def activity_10min_approx(posts: DataFrame, authors: DataFrame, minutes: int = 10) -> DataFrame:
@@ -28,14 +30,15 @@ def activity_10min_approx(posts: DataFrame, authors: DataFrame, minutes: int = 1
 
     count_tweets and csum_tweets stay exact; count_users is a HyperLogLog
     estimate and csum_users sums the estimates.  No (bucket, author) grouping
-    is shuffled: each bucket carries one fixed-size sketch.
+    is shuffled: each bucket carries one sketch.
     """
     p = posts_distinct(posts).select(bucket_start("created_at", minutes).alias("trunc_10_minute"), "author_id")
     known = known_author_ids(authors)
     matched = p.join(known, p["author_id"] == known["_known_id"], "left")
     per_bucket = matched.groupBy("trunc_10_minute").agg(
         F.count(F.lit(1)).alias("count_tweets"),
-        F.approx_count_distinct("_known_id", HLL_RSD).cast("long").alias("count_users"))
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("_known_id", HLL_LG_K)), F.lit(0))
+        .cast("long").alias("count_users"))
     return running_totals(per_bucket, "trunc_10_minute")
 
 

@@ -114,18 +114,26 @@ def flatten_page_authors(pages: DataFrame) -> DataFrame:
         "search_id", "page_no", "position", "u.id", "u.name", "u.username", "u.description")
 
 
+def posts_of_pages(accepted: DataFrame) -> DataFrame:
+    """Posts of already selected pages (with ``ingest_date``): strings as given."""
+    return accepted.select("ingest_date", F.explode("data").alias("p")).select(
+        "p.id", "p.author_id", "p.created_at", "p.text", "ingest_date")
+
+
+def authors_of_pages(accepted: DataFrame) -> DataFrame:
+    """Included authors of already selected pages (with ``ingest_date``)."""
+    return accepted.select("ingest_date", F.explode("includes.users").alias("u")).select(
+        "u.id", "u.name", "u.username", "u.description", "ingest_date")
+
+
 def batch_posts(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page: bool = False) -> DataFrame:
     """Posts of the taken pages of accepted searches: strings as given, with ``ingest_date``."""
-    acc = accepted_pages(pages, budget, skip_first_page)
-    return acc.select("ingest_date", F.explode("data").alias("p")).select(
-        "p.id", "p.author_id", "p.created_at", "p.text", "ingest_date")
+    return posts_of_pages(accepted_pages(pages, budget, skip_first_page))
 
 
 def batch_authors(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page: bool = False) -> DataFrame:
     """Included authors of the taken pages of accepted searches, with ``ingest_date``."""
-    acc = accepted_pages(pages, budget, skip_first_page)
-    return acc.select("ingest_date", F.explode("includes.users").alias("u")).select(
-        "u.id", "u.name", "u.username", "u.description", "ingest_date")
+    return authors_of_pages(accepted_pages(pages, budget, skip_first_page))
 
 
 def _unmatched_posts(pages: DataFrame):

@@ -14,7 +14,7 @@ from postpulse.operators.models import known_author_ids, running_totals
 from postpulse.plans.marts import DATABASE
 from postpulse.session import new_run_folder
 from postpulse.sinks.catalog import replace_table
-from postpulse.sinks.lake import hadoop_path_exists
+from postpulse.sinks.lake import hadoop_path_exists, list_folder_names
 from postpulse.sources import tables
 from postpulse.schemas import POST_KEY
 
@@ -92,32 +92,46 @@ def weekly_mart_snapshots(spark: SparkSession, folder: str, base: str | None = N
     return weekly_snapshots(spark, tables.posts(spark, folder), tables.authors(spark, folder), base)
 
 
+KEY_STATE_SCHEMA = "id bigint, author_id bigint, created_at timestamp_ntz, text string, batch date, week date"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _week_folders(spark: SparkSession, root: str, weeks: list) -> list[str]:
+    present = list_folder_names(spark, root)
+    names = [f"week={NULL_PARTITION if w is None else w}" for w in weeks]
+    return [f"{root}/{n}" for n in names if n in present]
+
+
+def _read_weeks(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
+    return spark.read.schema(KEY_STATE_SCHEMA).option("basePath", root).parquet(*folders)
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_date: str, state: str) -> None:
     """Apply one batch of posts to the incremental state under ``state``.
 
-    The batch's distinct posts are anti-joined with the stored keys of
-    earlier batches, reading only the creation days the batch touches
-    (partition pruning on ``day``); its new keys and its (bucket, author)
-    counts are then written for this batch alone, replacing any earlier
-    attempt, so reapplying a batch changes nothing.
+    The key state holds each distinct post once, with the batch that first
+    delivered it, in one folder per creation week.  A batch reads only the
+    week folders its own posts fall in (late posts reach back some weeks,
+    not the whole history), appends the keys no earlier batch delivered, and
+    writes its (bucket, author) counts from the keys stored for it.  Because
+    the counts come from the stored keys, reapplying a batch, or resuming
+    after a stop between the two writes, gives the same counts.
     """
-    keys_path, deltas_path = f"{state}/keys", f"{state}/deltas"
-    new = batch.select(*POST_KEY).distinct().withColumn("day", F.to_date("created_at"))
-    if hadoop_path_exists(spark, keys_path):
-        seen = spark.read.parquet(keys_path).where(F.col("batch") < F.lit(batch_date).cast("date"))
-        # Only the creation days this batch touches: a semi join on the partition column,
-        # which dynamic partition pruning turns into a pruned scan of the key state.
-        touched = new.select(F.col("day").alias("_day")).where(F.col("_day").isNotNull()).distinct()
-        seen = (seen.join(touched, seen["day"] == touched["_day"], "left_semi")
-                .unionByName(seen.where(F.col("day").isNull())).select(*POST_KEY, "day"))
-        new = new.join(seen, [new[c].eqNullSafe(seen[c]) for c in (*POST_KEY, "day")], "left_anti")
-    new = new.withColumn("batch", F.lit(batch_date).cast("date"))
-    (new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch", "day").parquet(keys_path))
-    keys = spark.read.parquet(keys_path).where(F.col("batch") == F.lit(batch_date).cast("date"))
-    (keys.select(bucket_start("created_at", 10).alias("bucket"), "author_id")
+    keys_root, when = f"{state}/keys", F.lit(batch_date).cast("date")
+    new = batch.select(*POST_KEY).distinct().withColumn("week", F.trunc(F.to_date("created_at"), "week"))
+    weeks = [r[0] for r in new.select("week").distinct().collect()]
+    folders = _week_folders(spark, keys_root, weeks)
+    if folders:
+        seen = _read_weeks(spark, keys_root, folders).select(*POST_KEY, "week")
+        new = new.join(seen, [new[c].eqNullSafe(seen[c]) for c in (*POST_KEY, "week")], "left_anti")
+    # Rebalanced by week: few files per touched folder, and a large week split into
+    # advisory-sized tasks rather than one.
+    (new.withColumn("batch", when).hint("rebalance", "week")
+     .write.mode("append").partitionBy("week").parquet(keys_root))
+    mine = _read_weeks(spark, keys_root, _week_folders(spark, keys_root, weeks)).where(F.col("batch") == when)
+    (mine.select(bucket_start("created_at", 10).alias("bucket"), "author_id")
      .groupBy("bucket", "author_id").agg(F.count(F.lit(1)).alias("n_posts"))
-     .write.mode("overwrite").parquet(f"{deltas_path}/batch={batch_date}"))
+     .write.mode("overwrite").parquet(f"{state}/deltas/batch={batch_date}"))
 
 
 def incremental_mart(spark: SparkSession, posts: DataFrame, authors: DataFrame, state: str,

@@ -36,6 +36,18 @@ def read_trusted(spark: SparkSession, trusted_root: str, entity: str) -> DataFra
     return read_zone(spark, trusted_root, entity, ENTITY_SCHEMAS[entity]).select(*cols, "ingest_date")
 
 
+def stage_accepted_pages(spark: SparkSession, pages: DataFrame, path: str, budget: int = search.DEFAULT_BUDGET,
+                         skip_first_page: bool = False) -> DataFrame:
+    """Select the pages once and keep them in ``path``; posts and authors are flattened from this copy.
+
+    The written copy also cuts the lineage, so a lost executor later on does
+    not rerun the selection shuffle.
+    """
+    search.accepted_pages(pages, budget, skip_first_page).write.mode("overwrite") \
+        .partitionBy("ingest_date").parquet(path)
+    return spark.read.parquet(path)
+
+
 def run_weekly_ingest(spark: SparkSession, pages: DataFrame, base: str, budget: int = search.DEFAULT_BUDGET,
                       skip_first_page: bool = False) -> dict:
     """Validate, select, land and promote one or more run dates of search pages under ``base``.
@@ -47,10 +59,9 @@ def run_weekly_ingest(spark: SparkSession, pages: DataFrame, base: str, budget:
     verdicts = search.search_verdicts(pages, budget, skip_first_page)
     verdicts.where(F.col("status") != "accepted").write.mode("overwrite").json(f"{base}/reports/rejected")
     raw, trusted = f"{base}/raw", f"{base}/trusted"
-    posts = search.batch_posts(pages, budget, skip_first_page)
-    authors = search.batch_authors(pages, budget, skip_first_page)
-    days = land_days(posts, raw, "posts")
-    land_days(authors, raw, "authors")
+    accepted = stage_accepted_pages(spark, pages, f"{base}/staged/pages", budget, skip_first_page)
+    days = land_days(search.posts_of_pages(accepted), raw, "posts")
+    land_days(search.authors_of_pages(accepted), raw, "authors")
     promote_days(spark, raw, trusted, "posts", days)
     promote_days(spark, raw, trusted, "authors", days)
     return {"raw": raw, "trusted": trusted, "days": sorted(days)}
@@ -82,21 +93,20 @@ def backfill(spark: SparkSession, pages: DataFrame, base: str, budget: int = sea
              skip_first_page: bool = False, stop_after: int | None = None) -> dict:
     """Replay the weekly ingest for every run date, oldest first, resuming after a stop.
 
-    The selection runs once over all pages and is staged by run date; each
-    run then lands and promotes only its own day from the staged rows (a
-    pruned read).  A progress log records promoted days, so a restart skips
+    The selection runs once over all pages and the selected pages are
+    staged by run date; each run then lands and promotes only its own day
+    from the staged pages (a partition-pruned read).  A progress log records promoted days, so a restart skips
     them; a day whose raw folder exists but was not promoted is promoted
     from raw without landing again.  ``stop_after`` ends after that many
     runs, as a stopped job would.
     """
     staged, raw, trusted, progress = (f"{base}/staged", f"{base}/raw", f"{base}/trusted", f"{base}/progress")
-    if not hadoop_path_exists(spark, f"{staged}/posts/_SUCCESS"):
-        search.batch_posts(pages, budget, skip_first_page).write.mode("overwrite") \
-            .partitionBy("ingest_date").parquet(f"{staged}/posts")
-        search.batch_authors(pages, budget, skip_first_page).write.mode("overwrite") \
-            .partitionBy("ingest_date").parquet(f"{staged}/authors")
-    staged_posts = spark.read.parquet(f"{staged}/posts")
-    staged_authors = spark.read.parquet(f"{staged}/authors")
+    if hadoop_path_exists(spark, f"{staged}/pages/_SUCCESS"):
+        accepted = spark.read.parquet(f"{staged}/pages")
+    else:
+        accepted = stage_accepted_pages(spark, pages, f"{staged}/pages", budget, skip_first_page)
+    staged_posts = search.posts_of_pages(accepted)
+    staged_authors = search.authors_of_pages(accepted)
     days = sorted(str(r[0]) for r in staged_posts.select("ingest_date").distinct().collect())
     done = promoted_days(spark, progress)
     runs = 0

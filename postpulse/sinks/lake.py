@@ -21,6 +21,16 @@ def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def list_folder_names(spark: SparkSession, path: str) -> set[str]:
+    """Names of the sub-folders of ``path`` (one listing call), empty when ``path`` is missing."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return set()
+    return {st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()}
+
+
 def day_folder(root: str, entity: str, day) -> str:
     return f"{zone_path(root, entity)}/ingest_date={day}"
 
@@ -43,13 +53,18 @@ def land_days(df: DataFrame, root: str, entity: str) -> list:
     existing = [d for d in days if hadoop_path_exists(spark, day_folder(root, entity, d))]
     if existing:
         raise FileExistsError(f"raw {entity} already landed for {sorted(map(str, existing))}")
-    df.write.mode("append").partitionBy("ingest_date").options(**JSON_OPTIONS).json(zone_path(root, entity))
+    (df.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date")
+     .options(**JSON_OPTIONS).json(zone_path(root, entity)))
     return days
 
 
 def replace_day_partitions(df: DataFrame, root: str, entity: str, fmt: str = "json") -> None:
-    """Replace the ``ingest_date`` partitions present in ``df``; other days stay untouched."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Replace the ``ingest_date`` partitions present in ``df``; other days stay untouched.
+
+    A rebalance by day gives each day folder few files while AQE still
+    splits a very large day over several tasks.
+    """
+    (df.hint("rebalance", "ingest_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("ingest_date").options(**JSON_OPTIONS).format(fmt).save(zone_path(root, entity)))
 
 
