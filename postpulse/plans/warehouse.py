@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from postpulse.functions.ids import exact_long, is_decimal_id
+from postpulse.functions.time import parse_iso_timestamp
 from postpulse.operators import landed, models
 from postpulse.plans.lake import write_quarantine
 from postpulse.plans.marts import DATABASE, store_mart
@@ -19,6 +21,12 @@ from postpulse.sinks.catalog import replace_table, replace_views
 from postpulse.sources import tables
 
 
+TYPED_COLUMNS = {
+    "posts": ("id", "author_id", "created_at", "text", "ingest_date"),
+    "authors": ("id", "name", "username", "description", "ingest_date"),
+}
+
+
 class InvalidLoad(ValueError):
     """Staged rows failed validation; the warehouse table was left unchanged."""
 
@@ -27,30 +35,56 @@ def warehouse_root(spark: SparkSession) -> str:
     return f"{shared_dir(spark)}/postpulse/warehouse"
 
 
-def _stage_and_replace(spark: SparkSession, lines: DataFrame, entity: str, typed: DataFrame, run: str) -> DataFrame:
-    bad = landed.bad_records(landed.entity_lines(lines, entity)).where(F.col("reason") == "unparseable")
-    write_quarantine(bad, f"{run}/quarantine/{entity}")
+def _typed_columns(entity: str):
+    j = F.col("_j")
+    if entity == "posts":
+        return [exact_long(j["id"]).alias("id"), exact_long(j["author_id"]).alias("author_id"),
+                parse_iso_timestamp(j["created_at"]).alias("created_at"), j["text"].alias("text")]
+    return [exact_long(j["id"]).alias("id"), j["name"].alias("name"), j["username"].alias("username"),
+            j["description"].alias("description")]
+
+
+def stage_and_replace(spark: SparkSession, lines: DataFrame, entity: str, run: str) -> DataFrame:
+    """Parse an entity's landed lines once, stage them, validate, then replace the warehouse table.
+
+    The staged copy holds every line of the entity with its parse flag and
+    typed fields, so quarantine, validation and the table swap all read it
+    instead of parsing again.  Validation (one aggregate over the staged
+    rows) checks that every landed line of the entity was staged and that
+    every id text that is a valid id kept an exact value; only then is the
+    table replaced.  Returns the staged typed rows, which later reloads never
+    overwrite.
+    """
+    fields = landed.POST_FIELDS if entity == "posts" else landed.AUTHOR_FIELDS
+    parsed = landed.parse_lines(landed.entity_lines(lines, entity), fields)
     staged_path = f"{run}/staged/{entity}"
-    typed.write.mode("errorifexists").parquet(staged_path)
+    (parsed.select("path", "byte_pos", "ingest_date", "_ok", F.when(~F.col("_ok"), F.col("line")).alias("bad_line"),
+                   is_decimal_id(F.col("_j")["id"]).alias("_id_ok"), *_typed_columns(entity))
+     .write.mode("errorifexists").parquet(staged_path))
     staged = spark.read.parquet(staged_path)
-    # Validation: every parseable line is staged once, and ids that look like ids kept their value.
-    expected = landed.parse_lines(landed.entity_lines(lines, entity), landed.ID_ONLY).where("_ok").count()
-    got = staged.count()
-    if got != expected:
-        raise InvalidLoad(f"{entity}: staged {got} rows for {expected} parseable lines")
-    replace_table(staged, f"{DATABASE}.{entity}", f"{warehouse_root(spark)}/{entity}")
-    # The staged rows equal the new table and, unlike the table, are never overwritten later.
-    return staged
+    bad = staged.where(~F.col("_ok")).select("path", "byte_pos", "ingest_date", F.col("bad_line").alias("line"),
+                                             F.lit("unparseable").alias("reason"))
+    write_quarantine(bad, f"{run}/quarantine/{entity}")
+    typed = staged.where("_ok").select(*TYPED_COLUMNS[entity])
+    check = staged.agg(F.count(F.lit(1)).alias("staged"),
+                       F.count(F.when(F.col("_ok") & F.col("_id_ok"), 1)).alias("id_texts"),
+                       F.count(F.when(F.col("_ok") & F.col("id").isNotNull(), 1)).alias("ids")).first()
+    landed_lines = landed.entity_lines(lines, entity).count()
+    if check.staged != landed_lines or check.id_texts != check.ids:
+        raise InvalidLoad(f"{entity}: staged {check.staged} of {landed_lines} landed lines, "
+                          f"{check.ids} exact ids for {check.id_texts} id texts")
+    replace_table(typed, f"{DATABASE}.{entity}", f"{warehouse_root(spark)}/{entity}")
+    return typed
 
 
 def load_posts(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
     """Replace the warehouse posts table from landed post lines (validated first)."""
-    return _stage_and_replace(spark, lines, "posts", landed.typed_posts(lines), run)
+    return stage_and_replace(spark, lines, "posts", run)
 
 
 def load_authors(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
     """Replace the warehouse authors table from landed author lines (validated first)."""
-    return _stage_and_replace(spark, lines, "authors", landed.typed_authors(lines), run)
+    return stage_and_replace(spark, lines, "authors", run)
 
 
 def recreate_model_views(posts: DataFrame, authors: DataFrame) -> None:

@@ -145,3 +145,14 @@ def test_snapshot_from_database(spark, data_root, scratch):
     replace_jdbc_table(tables.titles(spark, folder), jdbc_url(spark), "TITLES_SRC")
     back = export_snapshot_from_jdbc(spark, jdbc_url(spark), "TITLES_SRC", scratch)
     assert spark_rows(back) == spark_rows(tables.titles(spark, folder))
+
+
+def test_failed_load_keeps_previous_table(spark, data_root, scratch):
+    odd = tables.landed_records(spark, f"{data_root}/odd")
+    warehouse.load_posts(spark, odd, scratch)
+    before = spark.table(f"{DATABASE}.posts").count()
+    sf = tables.landed_records(spark, f"{data_root}/sf0.001")
+    # Reusing the run folder makes staging fail; the table must stay as it was.
+    with pytest.raises(Exception):
+        warehouse.load_posts(spark, sf, scratch)
+    assert spark.table(f"{DATABASE}.posts").count() == before
