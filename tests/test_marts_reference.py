@@ -11,10 +11,12 @@ CASES = ["posts_distinct", "posts_with_authors", "activity_10min", "activity_hou
          "authors_dedup"]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf01, name):
-    df = getattr(marts, name)(spark, sf01)
-    assert_same_rows(df, reference_sql("postpulse.operators", name), sf01)
+def test_matches_reference_sql(spark, data_root, folder, name):
+    path = f"{data_root}/{folder}"
+    df = getattr(marts, name)(spark, path)
+    assert_same_rows(df, reference_sql("postpulse.operators", name), path)
 
 
 def test_mart_exported_over_jdbc_twice(spark, sf01):

@@ -10,10 +10,12 @@ CASES = ["ingest_batch_summary", "late_arriving_posts", "edited_post_versions",
          "posts_unknown_author", "filter_hashtag", "newest_tag_posts", "authors_of_tag_posts"]
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", CASES)
-def test_matches_reference_sql(spark, sf01, name):
-    df = getattr(reports, name)(spark, sf01)
-    assert_same_rows(df, reference_sql("postpulse.operators", name), sf01)
+def test_matches_reference_sql(spark, data_root, folder, name):
+    path = f"{data_root}/{folder}"
+    df = getattr(reports, name)(spark, path)
+    assert_same_rows(df, reference_sql("postpulse.operators", name), path)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
