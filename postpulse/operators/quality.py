@@ -87,3 +87,15 @@ def posts_unknown_author(posts: DataFrame, authors: DataFrame) -> DataFrame:
                                             F.max("created_at").alias("last_seen")))
     known = known_author_ids(authors)
     return per_author.join(known, per_author["author_id"] == known["_known_id"], "left_anti")
+
+
+def author_handle_history(authors: DataFrame) -> DataFrame:
+    """One row per (author id, username) ever delivered: first and last delivery carrying it, and how many.
+
+    A partial aggregate per (id, username) keeps an author delivered in
+    every batch cheap; the result is what a handle audit or a rename
+    lookup needs.
+    """
+    return authors.groupBy("id", "username").agg(
+        F.min("ingest_date").alias("first_ingest"), F.max("ingest_date").alias("last_ingest"),
+        F.count(_one()).alias("n_deliveries"))

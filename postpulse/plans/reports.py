@@ -58,3 +58,7 @@ def top_authors_approx(spark: SparkSession, folder: str, k: int = 10) -> DataFra
 
 def hashtag_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return hashtags.hashtag_daily_counts(tables.posts(spark, folder))
+
+
+def author_handle_history(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.author_handle_history(tables.authors(spark, folder))

@@ -7,11 +7,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from postpulse.session import build_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from postpulse.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="postpulse-tests-")
     session = build_session("local[4]", "postpulse-tests", {
         "spark.sql.shuffle.partitions": "8",

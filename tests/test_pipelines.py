@@ -51,6 +51,7 @@ def test_backfill_resumes_after_a_stop(spark, data_root, scratch):
 
 
 def test_replace_day_partitions_leaves_other_days(spark, scratch):
+    # Made-up lake records for two days.
     rows = [("1", "a", None, "x", "2024-01-07"), ("2", "b", None, "y", "2024-01-14")]
     df = spark.createDataFrame(rows, "id string, author_id string, created_at string, text string, d string") \
         .withColumn("ingest_date", F.col("d").cast("date")).drop("d")

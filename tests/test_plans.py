@@ -64,7 +64,9 @@ def test_repeats_and_partitioning_change_nothing(spark, sf01):
 
 def test_mart_golden_rows(spark):
     import datetime as dt
-    t = lambda m, s=0, us=0: dt.datetime(2022, 10, 2, 21, m, s, us)
+    def t(m, s=0, us=0):
+        return dt.datetime(2022, 10, 2, 21, m, s, us)
+
     # Made-up posts and authors covering bucket edges, repeats, edits, unknown and NULL authors, NULL time.
     posts = spark.createDataFrame([
         (101, 1, t(0), "a"), (101, 1, t(0), "a"), (102, 1, t(9, 59, 999000), "b"), (103, 2, t(5), "c"),

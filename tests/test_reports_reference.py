@@ -7,6 +7,7 @@ from postpulse.sql_text import reference_sql
 from support import assert_same_rows
 
 CASES = ["ingest_batch_summary", "late_arriving_posts", "edited_post_versions", "author_profile_changes",
+         "author_handle_history",
          "posts_unknown_author", "filter_hashtag", "newest_tag_posts", "authors_of_tag_posts"]
 
 
