@@ -88,6 +88,7 @@ def weekly_snapshots(spark: SparkSession, posts: DataFrame, authors: DataFrame,
 
 
 def weekly_mart_snapshots(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Store the mart as of every weekly batch and return its totals per week."""
     base = base or new_run_folder(spark, "weekly")
     return weekly_snapshots(spark, tables.posts(spark, folder), tables.authors(spark, folder), base)
 
@@ -160,5 +161,6 @@ def incremental_mart(spark: SparkSession, posts: DataFrame, authors: DataFrame,
 
 
 def activity_10min_incremental(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Apply the weekly batches not yet applied and return the stored mart."""
     state = state or new_run_folder(spark, "incremental")
     return incremental_mart(spark, tables.posts(spark, folder), tables.authors(spark, folder), state)

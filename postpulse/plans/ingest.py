@@ -127,6 +127,7 @@ def backfill(spark: SparkSession, pages: DataFrame, base: str, budget: int = sea
 
 def backfill_weekly_ingest(spark: SparkSession, folder: str, budget: int = search.DEFAULT_BUDGET,
                            skip_first_page: bool = False, base: str | None = None) -> DataFrame:
+    """Replay the weekly ingest for every run date, oldest first, and return the trusted posts."""
     base = base or new_run_folder(spark, "backfill")
     out = backfill(spark, tables.search_pages(spark, folder), base, budget, skip_first_page)
     return read_trusted(spark, out["trusted"], "posts")

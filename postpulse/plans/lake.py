@@ -20,39 +20,48 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_post_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed post line parsed against the declared post fields, bad lines kept as text."""
     return landed.parse_post_lines(_lines(spark, folder))
 
 
 def parse_author_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed author line parsed against the declared author fields, bad lines kept as text."""
     return landed.parse_author_lines(_lines(spark, folder))
 
 
 def raw_day_scan(spark: SparkSession, folder: str, day: str = DEFAULT_DAY) -> DataFrame:
+    """The parseable post records of one raw day folder, all files of that day included."""
     return landed.raw_day_scan(_lines(spark, folder), day)
 
 
 def filter_landed_paths(spark: SparkSession, folder: str, marker: str = DEFAULT_MARKER,
                         name: str = "posts") -> DataFrame:
+    """Landed lines of files that sort after a start marker and whose path names an entity."""
     return landed.filter_landed_paths(_lines(spark, folder), marker, name)
 
 
 def file_row_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Zero-based position of every landed line within its file."""
     return landed.file_row_index(_lines(spark, folder))
 
 
 def parse_created_at(spark: SparkSession, folder: str) -> DataFrame:
+    """Creation-time text of each parseable post line and its UTC timestamp."""
     return landed.parse_created_at(_lines(spark, folder))
 
 
 def cast_ids_exact(spark: SparkSession, folder: str) -> DataFrame:
+    """Id texts of each parseable post line and their exact 64-bit values."""
     return landed.cast_ids_exact(_lines(spark, folder))
 
 
 def landed_field_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Schema drift report: top-level fields carried per entity and day, and how often they are null."""
     return landed.landed_field_profile(_lines(spark, folder))
 
 
 def relanded_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files landed twice under a second name, with the original they repeat."""
     return landed.relanded_files(_lines(spark, folder))
 
 

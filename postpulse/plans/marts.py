@@ -35,14 +35,17 @@ def store_mart(spark: SparkSession, mart: DataFrame, name: str, order_by: str,
 
 
 def posts_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse posts model: distinct four-column posts."""
     return models.posts_distinct(tables.posts(spark, folder))
 
 
 def authors_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse authors model: one whole delivered row per author id."""
     return models.authors_dedup(tables.authors(spark, folder))
 
 
 def posts_with_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """The warehouse model joining each distinct post to its author's details."""
     return models.posts_with_authors(*_inputs(spark, folder))
 
 
@@ -54,26 +57,32 @@ def activity_10min(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity mart with one-hour buckets."""
     return models.activity_hourly(*_inputs(spark, folder))
 
 
 def activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """The activity mart per UTC day."""
     return models.activity_daily(*_inputs(spark, folder))
 
 
 def tag_activity_10min(spark: SparkSession, folder: str, tag: str = DEFAULT_TAG) -> DataFrame:
+    """The 10-minute activity mart over posts carrying one hashtag."""
     return models.tag_activity_10min(*_inputs(spark, folder), tag=tag)
 
 
 def cumulative_unique_authors(spark: SparkSession, folder: str) -> DataFrame:
+    """Per 10-minute bucket, new matched authors and distinct matched authors so far."""
     return models.cumulative_unique_authors(*_inputs(spark, folder))
 
 
 def author_active_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per matched author: distinct posts, active buckets, first and last bucket."""
     return models.author_active_buckets(*_inputs(spark, folder))
 
 
 def top_authors(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The authors with the most distinct posts and their share."""
     return models.top_authors(tables.posts(spark, folder), k)
 
 

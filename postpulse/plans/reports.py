@@ -12,53 +12,66 @@ DEFAULT_TAG = "EmberCrown"
 
 
 def ingest_batch_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekly batch: rows, repeats, distinct posts and ids, rows lacking author or time, new ids."""
     return quality.ingest_batch_summary(tables.posts(spark, folder))
 
 
 def late_arriving_posts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per batch, posts created before the previous weekly run, which change reported buckets."""
     return quality.late_arriving_posts(tables.posts(spark, folder))
 
 
 def edited_post_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Post ids delivered in more than one version."""
     return quality.edited_post_versions(tables.posts(spark, folder))
 
 
 def author_profile_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Authors whose delivered profile changed."""
     return quality.author_profile_changes(tables.authors(spark, folder))
 
 
 def posts_unknown_author(spark: SparkSession, folder: str) -> DataFrame:
+    """Author ids referenced by posts but never delivered as authors."""
     return quality.posts_unknown_author(tables.posts(spark, folder), tables.authors(spark, folder))
 
 
 def filter_hashtag(spark: SparkSession, folder: str, tag: str = DEFAULT_TAG) -> DataFrame:
+    """Post rows carrying a hashtag as a whole tag."""
     return hashtags.filter_hashtag(tables.posts(spark, folder), tag)
 
 
 def newest_tag_posts(spark: SparkSession, folder: str, tag: str = DEFAULT_TAG,
                      n: int = hashtags.SEARCH_CAP) -> DataFrame:
+    """The newest distinct posts carrying a hashtag, capped as a search would be."""
     return hashtags.newest_tag_posts(tables.posts(spark, folder), tag, n)
 
 
 def authors_of_tag_posts(spark: SparkSession, folder: str, tag: str = DEFAULT_TAG) -> DataFrame:
+    """Delivered authors of the posts carrying a hashtag, with their post counts."""
     return hashtags.authors_of_tag_posts(tables.posts(spark, folder), tables.authors(spark, folder), tag)
 
 
 def distinct_authors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct authors per weekly batch."""
     return approx.distinct_authors_approx(tables.posts(spark, folder))
 
 
 def activity_10min_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10-minute mart with estimated distinct author counts."""
     return approx.activity_10min_approx(tables.posts(spark, folder), tables.authors(spark, folder))
 
 
 def top_authors_approx(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """Heavy-hitter authors by post rows, from mergeable summaries."""
     return approx.top_authors_approx(tables.posts(spark, folder), k)
 
 
 def hashtag_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct posts per UTC day and lower-cased hashtag."""
     return hashtags.hashtag_daily_counts(tables.posts(spark, folder))
 
 
 def author_handle_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every (author id, username) delivered, with first and last delivery."""
     return quality.author_handle_history(tables.authors(spark, folder))

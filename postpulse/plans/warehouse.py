@@ -96,6 +96,7 @@ def recreate_model_views(posts: DataFrame, authors: DataFrame) -> None:
 
 
 def load_trusted_posts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Reload the warehouse posts table from the whole landed post history."""
     run = run or new_run_folder(spark, "warehouse")
     lines = tables.landed_records(spark, folder)
     posts = load_posts(spark, lines, run)
@@ -105,6 +106,7 @@ def load_trusted_posts(spark: SparkSession, folder: str, run: str | None = None)
 
 
 def load_trusted_authors(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
+    """Reload the warehouse authors table from the whole landed author history."""
     run = run or new_run_folder(spark, "warehouse")
     authors = load_authors(spark, tables.landed_records(spark, folder), run)
     return authors.select("id", "name", "username", "description", "ingest_date")
