@@ -33,27 +33,51 @@ def page_summary(pages: DataFrame) -> DataFrame:
         F.col("meta.result_count").alias("result_count"))
 
 
+PAGE_KEY = ("search_id", "page_no", "fetched_at", "_h")
+
+
+def _with_page_hash(pages: DataFrame) -> DataFrame:
+    # Content hash of a fetch: breaks ties between differing copies fetched at the same time.
+    return pages.withColumn("_h", F.xxhash64("data", "includes", "meta"))
+
+
+def page_flags(pages: DataFrame) -> DataFrame:
+    """Slim rows, one per landed page row: fetch identity, meta flags and post count."""
+    return _with_page_hash(pages).select(
+        "search_id", "page_no", "fetched_at", "_h", "query",
+        F.col("meta").isNull().alias("meta_missing"),
+        (F.col("meta").isNotNull() & F.col("meta.next_token").isNull()).alias("ends"),
+        F.col("meta.next_token").isNull().alias("_stops"), _size0("data").cast("long").alias("n_posts"))
+
+
+def unique_page_keys(pages: DataFrame) -> DataFrame:
+    """The winning fetch of each (search_id, page_no), as slim rows: the earliest fetch wins."""
+    w = Window.partitionBy("search_id", "page_no").orderBy(F.col("fetched_at").asc_nulls_last(), "_h")
+    return page_flags(pages).withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+
+
+def pages_for_keys(pages: DataFrame, keys: DataFrame) -> DataFrame:
+    """Full page rows of the fetches named by ``keys``, once each (one shuffle of full pages)."""
+    full = _with_page_hash(pages)
+    return full.join(keys, list(PAGE_KEY)).dropDuplicates(list(PAGE_KEY)).drop("_h")
+
+
 def unique_pages(pages: DataFrame) -> DataFrame:
-    """One row per (search_id, page_no): the earliest fetch wins."""
-    w = Window.partitionBy("search_id", "page_no").orderBy(
-        F.col("fetched_at").asc_nulls_last(), F.xxhash64("data", "includes", "meta"))
-    return pages.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    """One full row per (search_id, page_no): the earliest fetch wins."""
+    keys = unique_page_keys(pages).select(*PAGE_KEY)
+    return pages_for_keys(pages, keys)
 
 
-def take_pages(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page: bool = False) -> DataFrame:
-    """Slim rows of the taken pages: (search_id, page_no, last_taken, meta_missing, n_posts, ends).
+def take_pages(uniq: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page: bool = False) -> DataFrame:
+    """Slim rows of the taken pages: (search_id, page_no, fetch key, last_taken, meta_missing, n_posts, ends).
 
     Candidates are page_no 0..budget-1 (1..budget with ``skip_first_page``).
     Pages are taken in page_no order up to and including the first candidate
-    whose meta or next-page token is NULL.  ``pages`` must already be unique
-    per (search_id, page_no).
+    whose meta or next-page token is NULL.  ``uniq`` holds the slim winning
+    fetches of :func:`unique_page_keys`.
     """
     lo, hi = (1, budget) if skip_first_page else (0, budget - 1)
-    slim = pages.select(
-        "search_id", "page_no", F.col("meta").isNull().alias("meta_missing"),
-        (F.col("meta").isNotNull() & F.col("meta.next_token").isNull()).alias("ends"),
-        F.col("meta.next_token").isNull().alias("_stops"), _size0("data").cast("long").alias("n_posts"))
-    cand = slim.where(F.col("page_no").between(lo, hi))
+    cand = uniq.where(F.col("page_no").between(lo, hi))
     per_search = Window.partitionBy("search_id")
     stop = F.min(F.when(F.col("_stops"), F.col("page_no"))).over(per_search)
     taken = cand.withColumn("_stop", stop).where(F.col("_stop").isNull() | (F.col("page_no") <= F.col("_stop")))
@@ -62,18 +86,10 @@ def take_pages(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page:
 
 
 def select_search_pages(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page: bool = False) -> DataFrame:
-    return take_pages(unique_pages(pages), budget, skip_first_page).select("search_id", "page_no", "last_taken")
-
+    return take_pages(unique_page_keys(pages), budget, skip_first_page).select("search_id", "page_no", "last_taken")
 
-def search_verdicts(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page: bool = False) -> DataFrame:
-    """One row per search: taken pages, posts in them, status and whether the search ended.
 
-    status is 'no_meta' when a taken page has no meta, else 'empty' when the
-    taken pages hold no posts, else 'accepted'.  ``run_date`` is the date of
-    the search's earliest fetch.
-    """
-    uniq = unique_pages(pages)
-    taken = take_pages(uniq, budget, skip_first_page)
+def _verdicts(pages: DataFrame, taken: DataFrame) -> DataFrame:
     stats = taken.groupBy("search_id").agg(
         F.count(F.lit(1)).cast("int").alias("n_taken"), F.sum("n_posts").alias("n_posts"),
         F.max(F.col("meta_missing").cast("int")).alias("_no_meta"),
@@ -89,17 +105,31 @@ def search_verdicts(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_p
                     (F.coalesce("_ends", F.lit(0)) == 1).alias("complete"), "run_date")
 
 
+def search_verdicts(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page: bool = False) -> DataFrame:
+    """One row per search: taken pages, posts in them, status and whether the search ended.
+
+    status is 'no_meta' when a taken page has no meta, else 'empty' when the
+    taken pages hold no posts, else 'accepted'.  ``run_date`` is the date of
+    the search's earliest fetch.  Everything here runs on slim page rows.
+    """
+    return _verdicts(pages, take_pages(unique_page_keys(pages), budget, skip_first_page))
+
+
 def search_batch_verdict(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page: bool = False) -> DataFrame:
     return search_verdicts(pages, budget, skip_first_page).drop("run_date")
 
 
 def accepted_pages(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page: bool = False) -> DataFrame:
-    """Full taken pages of accepted searches, each with its search's ``ingest_date`` (run date)."""
-    uniq = unique_pages(pages)
-    verdicts = search_verdicts(pages, budget, skip_first_page).where(F.col("status") == "accepted") \
-        .select("search_id", F.col("run_date").alias("ingest_date"))
-    taken = take_pages(uniq, budget, skip_first_page).select("search_id", "page_no")
-    return uniq.join(taken, ["search_id", "page_no"]).join(verdicts, "search_id")
+    """Full taken pages of accepted searches, each with its search's ``ingest_date`` (run date).
+
+    Selection and verdicts run on slim rows; full pages are brought in by
+    one join on the winning fetch keys.
+    """
+    taken = take_pages(unique_page_keys(pages), budget, skip_first_page)
+    accepted = (_verdicts(pages, taken).where(F.col("status") == "accepted")
+                .select("search_id", F.col("run_date").alias("ingest_date")))
+    keys = taken.select(*PAGE_KEY).join(accepted, "search_id")
+    return pages_for_keys(pages, keys)
 
 
 def flatten_page_posts(pages: DataFrame) -> DataFrame:
