@@ -176,12 +176,20 @@ def page_author_gaps(pages: DataFrame) -> DataFrame:
     """(search_id, page_no, author_id) of page posts whose author is not included on that page.
 
     The check is an array operation inside each page row; only the
-    unmatched posts are exploded and counted.
+    unmatched posts are exploded.  They are then kept for the winning fetch
+    of each page (a semi join on slim keys, one row per post position), so
+    full pages never cross a shuffle.
     """
-    uniq = unique_pages(pages).where(F.col("data").isNotNull())
-    gaps = uniq.select("search_id", "page_no", F.explode(_unmatched_posts(uniq)).alias("p"))
-    return gaps.groupBy("search_id", "page_no", F.col("p.author_id").alias("author_id")).agg(
-        F.count(F.lit(1)).alias("n_posts"))
+    keys = unique_page_keys(pages).select(*PAGE_KEY)
+    full = _with_page_hash(pages).where(F.col("data").isNotNull())
+    unmatched = F.filter(F.arrays_zip(F.sequence(F.lit(0), F.size("data") - 1).alias("pos"), F.col("data").alias("p")),
+                         lambda x: x["p"]["author_id"].isNull()
+                         | ~F.coalesce(F.array_contains(F.col("includes.users.id"), x["p"]["author_id"]), F.lit(False)))
+    gaps = (full.select(*PAGE_KEY, F.explode(unmatched).alias("g"))
+            .select(*PAGE_KEY, F.col("g.pos").alias("_pos"), F.col("g.p.author_id").alias("author_id"))
+            .join(keys, list(PAGE_KEY), "left_semi")
+            .dropDuplicates([*PAGE_KEY, "_pos"]))
+    return gaps.groupBy("search_id", "page_no", "author_id").agg(F.count(F.lit(1)).alias("n_posts"))
 
 
 def search_page_anomalies(pages: DataFrame) -> DataFrame:

@@ -72,3 +72,15 @@ def test_query_activity_matches_python(spark, data_root):
                     ids[(p["query"], b)].add(post["id"])
     expected = [(q, b, len(s)) for (q, b), s in ids.items()]
     assert spark_rows(search.query_activity_10min(spark, folder)) == canon_rows(expected)
+
+
+def test_page_author_gaps_counts_a_repeated_fetch_once(spark):
+    # Made-up page: author "2" is not included; the page was fetched twice, identically.
+    t = dt.datetime(2024, 1, 7, 21, 0, 0)
+    posts = [("p1", "1", "2024-01-07T20:00:00Z", "x"), ("p2", "2", "2024-01-07T20:01:00Z", "y"),
+             ("p3", "2", "2024-01-07T20:02:00Z", "z"), ("p4", None, "2024-01-07T20:03:00Z", "w")]
+    row = ("s", "#tag", 0, t, posts, ([("1", "a", "a", None)],), (None, 4))
+    later = ("s", "#tag", 0, t + dt.timedelta(seconds=5), posts[:1], ([("1", "a", "a", None)],), (None, 1))
+    pages = spark.createDataFrame([row, row, later], schemas.SEARCH_PAGE)
+    got = {tuple(r) for r in ops.page_author_gaps(pages).collect()}
+    assert got == {("s", 0, "2", 2), ("s", 0, None, 1)}
