@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse import schemas
 from postpulse.session import new_run_folder
 from postpulse.sources import tables
 from postpulse.streaming import jobs

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
-from postpulse import schemas
 from postpulse.functions.time import bucket_start
 from postpulse.operators import landed, models
 from postpulse.schemas import AUTHOR_COLUMNS, POST_KEY

@@ -6,7 +6,6 @@ import io
 from pyspark.sql import functions as F
 
 from postpulse.operators import models
-from postpulse.plans import marts
 from postpulse.sinks.lake import land_day
 from postpulse.sources import tables
 from postpulse.sources.landed import read_zone
