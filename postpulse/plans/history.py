@@ -1,13 +1,15 @@
 """Marts over the delivery history: per-week snapshots and a batch-by-batch mart.
 
-Both rest on one observation: a distinct post counts from the first batch
-that delivered it.  Grouping distinct posts by (bucket, author_id, first
-batch) once gives everything any week needs, so no week re-reads the posts.
+Weekly snapshots rest on one observation: a distinct post counts from the
+first batch that delivered it, so grouping distinct posts by (bucket, first
+batch) once gives everything any week needs.  The batch-by-batch mart keeps
+the distinct posts seen so far in Structured Streaming state instead.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from postpulse.functions.time import bucket_start
 from postpulse.operators.models import known_author_ids, running_totals
@@ -16,7 +18,8 @@ from postpulse.session import new_run_folder
 from postpulse.sinks.catalog import replace_table
 from postpulse.sinks.lake import hadoop_path_exists, list_folder_names
 from postpulse.sources import tables
-from postpulse.schemas import POST_KEY
+from postpulse.streaming import jobs
+from postpulse.schemas import POST_KEY, POSTS
 
 
 def first_delivery_counts(posts: DataFrame, authors: DataFrame) -> DataFrame:
@@ -29,15 +32,6 @@ def first_delivery_counts(posts: DataFrame, authors: DataFrame) -> DataFrame:
             .select("bucket", "author_id", F.col("_known_id").isNotNull().alias("matched"), "first_batch", "n_posts"))
 
 
-def mart_from_counts(counts: DataFrame) -> DataFrame:
-    """The 10-minute mart from (bucket, author_id, matched, n_posts) rows, several rows per pair allowed."""
-    pairs = counts.groupBy("bucket", "author_id", "matched").agg(F.sum("n_posts").alias("n_posts"))
-    per_bucket = pairs.groupBy("bucket").agg(
-        F.sum("n_posts").cast("long").alias("count_tweets"),
-        F.count(F.when(F.col("matched"), F.lit(1))).alias("count_users")).withColumnRenamed("bucket", "trunc_10_minute")
-    return running_totals(per_bucket, "trunc_10_minute")
-
-
 def first_delivery_by_bucket(posts: DataFrame, authors: DataFrame) -> DataFrame:
     """(bucket, first_batch, new_posts, new_users): what each batch adds to each bucket.
 
@@ -93,69 +87,59 @@ def weekly_mart_snapshots(spark: SparkSession, folder: str, base: str | None = N
     return weekly_snapshots(spark, tables.posts(spark, folder), tables.authors(spark, folder), base)
 
 
-KEY_STATE_SCHEMA = "id bigint, author_id bigint, created_at timestamp_ntz, text string, batch date, week date"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+INBOX_SCHEMA = T.StructType([f for f in POSTS.fields if f.name in POST_KEY])
 
 
-def _week_folders(spark: SparkSession, root: str, weeks: list) -> list[str]:
-    present = list_folder_names(spark, root)
-    names = [f"week={NULL_PARTITION if w is None else w}" for w in weeks]
-    return [f"{root}/{n}" for n in names if n in present]
+def batch_folder(batch_date: str) -> str:
+    return "b" + str(batch_date).replace("-", "")
 
 
-def _read_weeks(spark: SparkSession, root: str, folders: list[str]) -> DataFrame:
-    return spark.read.schema(KEY_STATE_SCHEMA).option("basePath", root).parquet(*folders)
+def land_batch(spark: SparkSession, batch: DataFrame, state: str, name: str) -> None:
+    """Put one batch of posts into the job's inbox folder ``name`` (replacing a failed earlier attempt)."""
+    batch.select(*POST_KEY).write.mode("overwrite").parquet(f"{state}/inbox/{name}")
 
 
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_date: str, state: str) -> None:
-    """Apply one batch of posts to the incremental state under ``state``.
-
-    The key state holds each distinct post once, with the batch that first
-    delivered it, in one folder per creation week.  A batch reads only the
-    week folders its own posts fall in (late posts reach back some weeks,
-    not the whole history), appends the keys no earlier batch delivered, and
-    writes its (bucket, author) counts from the keys stored for it.  Because
-    the counts come from the stored keys, reapplying a batch, or resuming
-    after a stop between the two writes, gives the same counts.
-    """
-    keys_root, when = f"{state}/keys", F.lit(batch_date).cast("date")
-    new = batch.select(*POST_KEY).distinct().withColumn("week", F.trunc(F.to_date("created_at"), "week"))
-    weeks = [r[0] for r in new.select("week").distinct().collect()]
-    folders = _week_folders(spark, keys_root, weeks)
-    if folders:
-        seen = _read_weeks(spark, keys_root, folders).select(*POST_KEY, "week")
-        new = new.join(seen, [new[c].eqNullSafe(seen[c]) for c in (*POST_KEY, "week")], "left_anti")
-    # Rebalanced by week: few files per touched folder, and a large week split into
-    # advisory-sized tasks rather than one.
-    (new.withColumn("batch", when).hint("rebalance", "week")
-     .write.mode("append").partitionBy("week").parquet(keys_root))
-    mine = _read_weeks(spark, keys_root, _week_folders(spark, keys_root, weeks)).where(F.col("batch") == when)
-    (mine.select(bucket_start("created_at", 10).alias("bucket"), "author_id")
-     .groupBy("bucket", "author_id").agg(F.count(F.lit(1)).alias("n_posts"))
-     .write.mode("overwrite").parquet(f"{state}/deltas/batch={batch_date}"))
+def empty_mart(spark: SparkSession) -> DataFrame:
+    """The (empty) mart of a history with no batches."""
+    schema = "trunc_10_minute timestamp_ntz, count_tweets bigint, count_users bigint, csum_tweets bigint, csum_users bigint"
+    return spark.createDataFrame([], schema)
 
 
 def incremental_mart(spark: SparkSession, posts: DataFrame, authors: DataFrame, state: str,
                      stop_after: int | None = None) -> DataFrame:
-    """Apply every batch not yet applied, in ingest_date order, and return the stored mart.
-
-    A batch counts as applied once its counts folder has Spark's success
-    marker, so a restart resumes at the first batch not applied.
+    """Apply the weekly batches not yet applied, one at a time in ingest_date order; store the mart.
+
+    Each batch is landed in the job's inbox and applied by one running
+    Structured Streaming query whose keyed state holds every distinct post
+    seen so far, so a batch is checked against earlier posts by state
+    lookups and never rereads them.  After each landing the query processes
+    what arrived before the next batch lands.  Each micro-batch stores its
+    (bucket, author) post counts, and the mart is rebuilt from those small
+    rows.  A batch counts as landed once its inbox folder is committed; the
+    stream's checkpoint records what was applied, so a restart resumes at
+    the first batch not applied, and a batch delivered again adds nothing.
     """
     batches = sorted(str(r[0]) for r in posts.select("ingest_date").distinct().collect())
-    applied = 0
-    for d in batches:
-        if hadoop_path_exists(spark, f"{state}/deltas/batch={d}/_SUCCESS"):
-            continue
-        if stop_after is not None and applied >= stop_after:
-            break
-        apply_batch(spark, posts.where(F.col("ingest_date") == F.lit(d).cast("date")), d, state)
-        applied += 1
-    deltas = spark.read.parquet(f"{state}/deltas")
-    known = known_author_ids(authors)
-    counts = (deltas.join(known, deltas["author_id"] == known["_known_id"], "left")
-              .select("bucket", "author_id", F.col("_known_id").isNotNull().alias("matched"), "n_posts"))
-    mart = mart_from_counts(counts)
+    inbox = f"{state}/inbox"
+    landed = {n for n in list_folder_names(spark, inbox) if hadoop_path_exists(spark, f"{inbox}/{n}/_SUCCESS")}
+    pending = [d for d in batches if batch_folder(d) not in landed]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    if not landed and not pending:
+        return empty_mart(spark)
+    if not landed:
+        land_batch(spark, posts.where(F.col("ingest_date") == F.lit(pending[0]).cast("date")), state,
+                   batch_folder(pending[0]))
+        pending = pending[1:]
+    query = jobs.start_mart_counts(jobs.file_stream(spark, f"{inbox}/*", INBOX_SCHEMA), state, available_now=False)
+    try:
+        query.processAllAvailable()
+        for d in pending:
+            land_batch(spark, posts.where(F.col("ingest_date") == F.lit(d).cast("date")), state, batch_folder(d))
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    mart = jobs.mart_from_counts(spark, authors, state)
     stored = replace_table(mart, f"{DATABASE}.activity_10min_incremental", f"{state}/mart")
     return stored.orderBy(F.col("trunc_10_minute").asc_nulls_last())
 

@@ -79,14 +79,12 @@ def promote_landed_stream(spark: SparkSession, lines: DataFrame, base: str) -> D
         "ingest_date", "id", "author_id", "created_at", "text")
 
 
-def activity_10min_stream(spark: SparkSession, posts: DataFrame, authors: DataFrame, base: str) -> DataFrame:
-    """Keep the 10-minute mart current as posts arrive.
+def start_mart_counts(posts: DataFrame, base: str, available_now: bool = True):
+    """Start the stream that drops repeated posts and writes per-micro-batch (bucket, author) counts.
 
-    The stream drops repeated posts (keyed state), and each micro-batch
-    writes its (bucket, author_id) post counts under its batch id, replacing
-    any earlier attempt of the same batch, so a replay after a failure
-    writes the same counts.  The mart (running totals need a global order,
-    which a stream cannot keep) is then rebuilt from the small count rows.
+    Each micro-batch writes its counts under its batch id, replacing any
+    earlier attempt of the same batch, so a replay after a failure writes
+    the same counts.  Returns the running query.
     """
     deltas = f"{base}/deltas"
 
@@ -95,9 +93,15 @@ def activity_10min_stream(spark: SparkSession, posts: DataFrame, authors: DataFr
          .groupBy("bucket", "author_id").agg(F.count(F.lit(1)).alias("n_posts"))
          .write.mode("overwrite").parquet(f"{deltas}/batch_id={batch_id}"))
 
-    (distinct_posts(posts).writeStream.foreachBatch(write_counts)
-     .option("checkpointLocation", f"{base}/checkpoint").trigger(availableNow=True).start().awaitTermination())
-    counts = spark.read.parquet(deltas)
+    writer = distinct_posts(posts).writeStream.foreachBatch(write_counts).option("checkpointLocation",
+                                                                                 f"{base}/checkpoint")
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="0 seconds")
+    return writer.start()
+
+
+def mart_from_counts(spark: SparkSession, authors: DataFrame, base: str) -> DataFrame:
+    """The 10-minute mart from the stored per-micro-batch counts (running totals need a global order)."""
+    counts = spark.read.parquet(f"{base}/deltas")
     known = models.known_author_ids(authors)
     pairs = (counts.groupBy("bucket", "author_id").agg(F.sum("n_posts").alias("n_posts"))
              .join(known, F.col("author_id") == known["_known_id"], "left"))
@@ -105,3 +109,13 @@ def activity_10min_stream(spark: SparkSession, posts: DataFrame, authors: DataFr
         F.sum("n_posts").cast("long").alias("count_tweets"),
         F.count("_known_id").alias("count_users")).withColumnRenamed("bucket", "trunc_10_minute")
     return models.running_totals(per_bucket, "trunc_10_minute")
+
+
+def activity_10min_stream(spark: SparkSession, posts: DataFrame, authors: DataFrame, base: str) -> DataFrame:
+    """Keep the 10-minute mart current as posts arrive.
+
+    The stream drops repeated posts (keyed state) and stores small count
+    rows per micro-batch; the mart is then rebuilt from those rows.
+    """
+    start_mart_counts(posts, base).awaitTermination()
+    return mart_from_counts(spark, authors, base)

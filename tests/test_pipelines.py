@@ -111,7 +111,8 @@ def test_incremental_mart_resumes_and_reapplies(spark, data_root, scratch):
     mart = history.incremental_mart(spark, posts, authors, scratch)
     assert_same_rows(mart, reference_sql("postpulse.operators", "activity_10min"), folder)
     first_batch = sorted(str(r[0]) for r in posts.select("ingest_date").distinct().collect())[0]
-    history.apply_batch(spark, posts.where(F.col("ingest_date") == first_batch), first_batch, scratch)
+    # The first batch delivered again, weeks later, must change nothing.
+    history.land_batch(spark, posts.where(F.col("ingest_date") == first_batch), scratch, "redelivered")
     again = history.incremental_mart(spark, posts, authors, scratch)
     assert_same_rows(again, reference_sql("postpulse.operators", "activity_10min"), folder)
 
