@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postpulse.session import new_run_folder
-from postpulse.llm import decontaminate, language, mixing, neardup, quality, tokens, urls
+from postpulse.llm import decontaminate, language, mixing, neardup, pages, pii, quality, tokens, toxicity, urls
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -39,8 +39,8 @@ SITE_RULES = (
 
 def judged_urls(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, with the site rule that says so; word rules judge the other URLs."""
-    pages = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
-    judged = urls.judge_urls(pages, SITE_RULES + urls.WORD_RULES)
+    addresses = spark.read.parquet(f"{sf_dir}/pages.parquet").select("page_id", "url")
+    judged = urls.judge_urls(addresses, SITE_RULES + urls.WORD_RULES)
     is_site = F.col("rule").isin([r.name for r in SITE_RULES])
     return judged.select("page_id", "host", "path", F.when(is_site, F.col("rule")).alias("rule"), "verdict")
 
@@ -72,3 +72,27 @@ def tokenized_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokens.write_tokens(docs, path, os.path.join(folder, "word_bpe_49k.json"))
     return tokens.read_tokens(spark, path).drop("ids")
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    found = pages.main_text(spark.read.parquet(f"{sf_dir}/pages.parquet"))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic each document is, learned from four fifths of the labelled ones."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    labelled = docs.where(~held_out).join(labels, "doc_id").select("text", "toxic")
+    terms = toxicity.learn_lexicon(labelled)
+    model = toxicity.fit_score(labelled, terms)
+    scored = toxicity.matched(docs, terms, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each document holds personal data."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    return pii.personal_data(docs, pii.learn_cues(docs))
