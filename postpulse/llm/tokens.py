@@ -15,8 +15,10 @@ empty file.  Rows that share a ``doc_id`` follow each other in order of their te
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cache
 from itertools import chain
 
 import numpy as np
@@ -29,13 +31,16 @@ BLOCK_TOKENS = 262_144
 SCALE = 20
 LOW = np.uint64(1 << 31)
 WORD_BITS, SCALE_BITS = np.uint64(32), np.uint64(SCALE)
-CACHED_WORDS = 300_000
+#: Words remembered by each Python worker, about 200 MB.
+CACHED_WORDS = 1_000_000
+#: A comma or full stop that ends a word is a token of its own.
+WORD_END = re.compile(r"(?<=[a-z])([.,])(?=\s)")
 RAW = "part int, block int, doc_ids array<bigint>, sizes array<int>, ids binary"
 CODED = "part int, block int, doc_ids array<bigint>, sizes array<int>, crc32 bigint, words binary, states binary, offsets array<int>"
 
 
 class WordTokenizer:
-    """Token ids of texts, for tokenizers that never join characters across white space.
+    """Token ids of texts, for lower-casing tokenizers that split at white space and around punctuation.
 
     Each distinct word is encoded once and remembered, within a bound.
     """
@@ -46,6 +51,7 @@ class WordTokenizer:
         self.tokenizer, self.known = Tokenizer.from_str(content), {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
+        texts = [WORD_END.sub(r" \1", t.lower() if t.isascii() else t) for t in texts]
         # These four separate words for Python, but not for tokenizers.
         words = [t.split() if not any(c in t for c in "\x1c\x1d\x1e\x1f") else [t] for t in texts]
         if len(self.known) > CACHED_WORDS:
@@ -56,9 +62,15 @@ class WordTokenizer:
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.uint32) for w in words]
 
 
+@cache
+def _tokenizer(content: str) -> WordTokenizer:
+    """One for all tasks of a Python worker."""
+    return WordTokenizer(content)
+
+
 def _blocks(content: str, end_id: int):
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, docs, ids, total, block, part = WordTokenizer(content), [], [], 0, 0, 0
+        tokenizer, docs, ids, total, block, part = _tokenizer(content), [], [], 0, 0, 0
 
         def row() -> pd.DataFrame:
             return pd.DataFrame({"part": [part], "block": [block], "doc_ids": [docs], "sizes": [[len(i) for i in ids]],
