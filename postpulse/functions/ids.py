@@ -7,7 +7,7 @@ and values outside the 64-bit range give NULL instead of wrapping.
 
 from pyspark.sql import Column, functions as F
 
-DECIMAL_ID = r"^-?[0-9]+$"
+DECIMAL_ID = r"^-?[0-9]+\z"
 
 
 def _col(c):

@@ -11,6 +11,7 @@ from pyspark.sql import Column, functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def _col(c):
@@ -20,19 +21,25 @@ def _col(c):
 def parse_json_fields(line, schema: T.StructType) -> Column:
     """Struct of ``schema`` fields plus ``_corrupt_record`` (non-NULL when the line is bad)."""
     full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    return F.from_json(_col(line), full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
+    return F.from_json(_col(line), full, {**STRICT, "columnNameOfCorruptRecord": CORRUPT})
 
 
-def is_json_object(line, parsed: Column) -> Column:
-    """True when ``line`` is one complete JSON object.
+def is_one_object(line) -> Column:
+    """True when the text is one complete JSON object, with nothing but white space around it.
 
-    ``parsed`` is the result of :func:`parse_json_fields` on the same line.  The
-    parser stops after the first value, so text after the closing brace is
-    also rejected here.
+    The parser stops after the first value.  So the text is parsed as the only
+    element of an array and as the value of a field, which both fail, or give
+    more than one element, when anything follows the object.
     """
-    line = F.trim(_col(line))
-    return (parsed.isNotNull() & parsed[CORRUPT].isNull()
-            & line.startswith("{") & line.endswith("}"))
+    line = F.btrim(_col(line), F.lit(" \t\r\n"))
+    element = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", STRICT)
+    value = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "v string", STRICT)["v"]
+    return F.coalesce(line.startswith("{") & (F.size(element) == 1) & value.isNotNull(), F.lit(False))
+
+
+def is_json_object(line, parsed: Column) -> Column:
+    """True when ``line`` is one JSON object and ``parsed``, its :func:`parse_json_fields`, is sound."""
+    return parsed.isNotNull() & parsed[CORRUPT].isNull() & is_one_object(line)
 
 
 def landed_entity(path) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions.ids import exact_long, is_decimal_id
-from postpulse.functions.json import is_json_object, landed_entity, parse_json_fields
+from postpulse.functions.json import is_json_object, is_one_object, landed_entity, parse_json_fields
 from postpulse.functions.time import parse_iso_timestamp
 from postpulse.operators.ordering import dense_index
 
@@ -139,10 +139,10 @@ def bad_records(lines: DataFrame) -> DataFrame:
 def landed_field_profile(lines: DataFrame) -> DataFrame:
     """Per entity, day and top-level key: parseable lines that carry the key, and those where it is null."""
     fields = F.from_json("line", T.MapType(S, S))
-    trimmed = F.trim("line")
-    ok = fields.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
+    ok = fields.isNotNull() & is_one_object("line")
+    once = F.transform(F.array_distinct(F.map_keys("_m")), lambda k: F.struct(k.alias("field"), F.element_at("_m", k).alias("_v")))
     kv = (lines.select(landed_entity("path").alias("entity"), "ingest_date", fields.alias("_m"), ok.alias("_ok"))
-          .where("_ok").select("entity", "ingest_date", F.explode("_m").alias("field", "_v")))
+          .where("_ok").select("entity", "ingest_date", F.inline(once)))
     return kv.groupBy("entity", "ingest_date", "field").agg(
         F.count(F.lit(1)).alias("n_lines"), F.count(F.when(F.col("_v").isNull(), F.lit(1))).alias("n_null"))
 

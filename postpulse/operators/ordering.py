@@ -23,7 +23,9 @@ def dense_index(df: DataFrame, group_cols: list[str], order_cols: list, name: st
     """
     keys = [F.col(c) for c in group_cols]
     order = [F.col(c) if isinstance(c, str) else c for c in order_cols]
-    ranged = (df.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
+    # With a count of its own Spark keeps the partitions as they are, in the numbering and in the offsets alike.
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(parts, *keys, *order).sortWithinPartitions(*keys, *order)
               .withColumn("_task", F.spark_partition_id())
               .withColumn("_seq", F.monotonically_increasing_id()))
     stats = ranged.groupBy("_task", *group_cols).agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_n"))

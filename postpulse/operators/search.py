@@ -181,7 +181,7 @@ def page_author_gaps(pages: DataFrame) -> DataFrame:
     full pages never cross a shuffle.
     """
     keys = unique_page_keys(pages).select(*PAGE_KEY)
-    full = _with_page_hash(pages).where(F.col("data").isNotNull())
+    full = _with_page_hash(pages).where(F.size("data") > 0)
     unmatched = F.filter(F.arrays_zip(F.sequence(F.lit(0), F.size("data") - 1).alias("pos"), F.col("data").alias("p")),
                          lambda x: x["p"]["author_id"].isNull()
                          | ~F.coalesce(F.array_contains(F.col("includes.users.id"), x["p"]["author_id"]), F.lit(False)))

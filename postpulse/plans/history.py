@@ -57,11 +57,11 @@ def weekly_snapshots(spark: SparkSession, posts: DataFrame, authors: DataFrame,
     additions of batches <= d.  A week is stored when its folder has Spark's
     success marker.
     """
-    counts_path = f"{base}/first_delivery"
+    weeks = sorted(str(r[0]) for r in posts.select("ingest_date").distinct().collect())
+    counts_path = f"{base}/first_delivery/upto={weeks[-1] if weeks else 'none'}"  # a new batch needs new counts
     if not hadoop_path_exists(spark, f"{counts_path}/_SUCCESS"):
         first_delivery_by_bucket(posts, authors).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
-    weeks = sorted(str(r[0]) for r in posts.select("ingest_date").distinct().collect())
     built = 0
     for week in weeks:
         target = f"{base}/marts/as_of={week}"

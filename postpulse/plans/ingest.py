@@ -10,12 +10,14 @@ first, and resumes after a stop.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postpulse import schemas
 from postpulse.operators import search
 from postpulse.session import new_run_folder
-from postpulse.sinks.lake import hadoop_path_exists, land_days, replace_day_partitions, day_folder
+from postpulse.sinks.lake import hadoop_path_exists, land_days, replace_day_partitions
 from postpulse.sources import tables
 from postpulse.sources.landed import read_zone
 
@@ -59,7 +61,7 @@ def run_weekly_ingest(spark: SparkSession, pages: DataFrame, base: str, budget:
     verdicts = search.search_verdicts(pages, budget, skip_first_page)
     verdicts.where(F.col("status") != "accepted").write.mode("overwrite").json(f"{base}/reports/rejected")
     raw, trusted = f"{base}/raw", f"{base}/trusted"
-    accepted = stage_accepted_pages(spark, pages, f"{base}/staged/pages", budget, skip_first_page)
+    accepted = stage_accepted_pages(spark, pages, f"{base}/staged/{uuid.uuid4().hex}", budget, skip_first_page)
     days = land_days(search.posts_of_pages(accepted), raw, "posts")
     land_days(search.authors_of_pages(accepted), raw, "authors")
     promote_days(spark, raw, trusted, "posts", days)
@@ -96,8 +98,8 @@ def backfill(spark: SparkSession, pages: DataFrame, base: str, budget: int = sea
     The selection runs once over all pages and the selected pages are
     staged by run date; each run then lands and promotes only its own day
     from the staged pages (a partition-pruned read).  A progress log records promoted days, so a restart skips
-    them; a day whose raw folder exists but was not promoted is promoted
-    from raw without landing again.  ``stop_after`` ends after that many
+    them; a day that is not in the log is landed again in full, as a stopped
+    run may have left only part of it.  ``stop_after`` ends after that many
     runs, as a stopped job would.
     """
     staged, raw, trusted, progress = (f"{base}/staged", f"{base}/raw", f"{base}/trusted", f"{base}/progress")
@@ -116,8 +118,7 @@ def backfill(spark: SparkSession, pages: DataFrame, base: str, budget: int = sea
         if stop_after is not None and runs >= stop_after:
             break
         for entity, staged_df in (("posts", staged_posts), ("authors", staged_authors)):
-            if not hadoop_path_exists(spark, day_folder(raw, entity, day)):
-                land_days(staged_df.where(F.col("ingest_date") == F.lit(day).cast("date")), raw, entity)
+            replace_day_partitions(staged_df.where(F.col("ingest_date") == F.lit(day).cast("date")), raw, entity)
             promote_days(spark, raw, trusted, entity, [day])
         spark.createDataFrame([(day,)], "d string").select(F.col("d").cast("date").alias("ingest_date")) \
             .write.mode("append").json(progress)

@@ -73,6 +73,8 @@ def stage_and_replace(spark: SparkSession, lines: DataFrame, entity: str, run: s
     if check.staged != landed_lines or check.id_texts != check.ids:
         raise InvalidLoad(f"{entity}: staged {check.staged} of {landed_lines} landed lines, "
                           f"{check.ids} exact ids for {check.id_texts} id texts")
+    if not check.ids:
+        raise InvalidLoad(f"{entity}: no landed line has a valid id; the table stays as it is")
     replace_table(typed, f"{DATABASE}.{entity}", f"{warehouse_root(spark)}/{entity}")
     return typed
 

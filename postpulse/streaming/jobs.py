@@ -12,11 +12,15 @@ from postpulse.schemas import AUTHOR_COLUMNS, POST_KEY
 
 def file_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str = "*.parquet",
                 fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of ``folder`` matching ``glob``, oldest first, with a declared schema."""
-    reader = spark.readStream.format(fmt).schema(schema).option("pathGlobFilter", glob)
+    """Stream the files of ``folder`` matching ``glob``, oldest first, with a declared schema.
+
+    A match may also be a folder of part files.  Files count however old they
+    are; by default Spark passes over those a week older than the newest.
+    """
+    reader = spark.readStream.format(fmt).schema(schema).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.load(folder)
+    return reader.load(f"{folder}/{glob}")
 
 
 def run_available(stream: DataFrame, sink: str, checkpoint: str, fmt: str = "parquet",
