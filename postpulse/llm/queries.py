@@ -71,7 +71,7 @@ def tokenized_documents(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     path = new_run_folder(spark, "tokens")
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     tokens.write_tokens(docs, path, os.path.join(folder, "word_bpe_49k.json"))
-    return tokens.read_tokens(spark, path).drop("ids")
+    return tokens.read_tokens(spark, path, with_ids=False)
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

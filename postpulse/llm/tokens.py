@@ -33,8 +33,10 @@ LOW = np.uint64(1 << 31)
 WORD_BITS, SCALE_BITS = np.uint64(32), np.uint64(SCALE)
 #: Words remembered by each Python worker, about 200 MB.
 CACHED_WORDS = 1_000_000
-#: A comma or full stop that ends a word is a token of its own.
-WORD_END = re.compile(r"(?<=[a-z])([.,])(?=\s)")
+#: Signs after a letter begin a token of their own.
+SIGN = re.compile(r"[.,:;!?%&*#$](?<=[a-zß-öø-ÿ].)")
+#: Ends no token but its own.
+MARK = "\0"
 RAW = "part int, block int, doc_ids array<bigint>, sizes array<int>, ids binary"
 CODED = "part int, block int, doc_ids array<bigint>, sizes array<int>, crc32 bigint, words binary, states binary, offsets array<int>"
 
@@ -42,26 +44,49 @@ CODED = "part int, block int, doc_ids array<bigint>, sizes array<int>, crc32 big
 class WordTokenizer:
     """Token ids of texts, for lower-casing tokenizers that split at white space and around punctuation.
 
-    Each distinct word is encoded once and remembered, within a bound.
+    Each distinct word is encoded once and remembered, within a bound.  New words
+    are encoded many at a time, with ``MARK`` as a word of its own between them.
     """
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer, self.known = Tokenizer.from_str(content), {}
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of ``words``."""
+        joined = [w for w in words if MARK not in w] if len(self.mark) == 1 else []
+        groups = [joined[i:i + 500] for i in range(0, len(joined), 500)]
+        texts = [f" {MARK} ".join(g) for g in groups]
+        for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
+            ids = np.array(found.ids, np.uint32)
+            marks, data = 4 * np.flatnonzero(ids == self.mark[0]), ids.tobytes()
+            self.known.update(zip(group, map(data.__getitem__, map(slice, [0, *(marks + 4).tolist()], [*marks.tolist(), len(data)]))))
+        for word in set(words).difference(joined):
+            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        texts = [WORD_END.sub(r" \1", t.lower() if t.isascii() else t) for t in texts]
+        texts = [SIGN.sub(r" \g<0>", _lowered(t)) for t in texts]
         # These four separate words for Python, but not for tokenizers.
         words = [t.split() if not any(c in t for c in "\x1c\x1d\x1e\x1f") else [t] for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(set(chain.from_iterable(words)).difference(self.known))
-        for word, found in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, np.uint32).tobytes()
+        self.learn(list(set(chain.from_iterable(words)).difference(self.known)))
         return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.uint32) for w in words]
 
 
+def _lowered(text: str) -> str:
+    """``text`` in lower case where Python and tokenizers surely agree on it, else as it is."""
+    if "<|" in text:  # may be a special token, whose case counts
+        return text
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text
+    return text.lower()
+
+
 @cache
 def _tokenizer(content: str) -> WordTokenizer:
     """One for all tasks of a Python worker."""
@@ -181,8 +206,11 @@ def _frequencies(spark: SparkSession, path: str) -> np.ndarray:
     return frequencies(counts)
 
 
-def read_tokens(spark: SparkSession, path: str) -> DataFrame:
-    """The documents of a token file: doc_id, start (ids before it), n_tokens, ids_crc32 and ids (unsigned 32-bit, little-endian)."""
+def read_tokens(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
+    """The documents of a token file: doc_id, start (ids before it), n_tokens, ids_crc32 and ids (unsigned 32-bit, little-endian).
+
+    All ids are decoded and checked also without ``with_ids``, which only leaves out their column.
+    """
     blocks = spark.read.schema(CODED).parquet(f"{path}/blocks")
     size = F.aggregate("sizes", F.lit(0).cast("long"), lambda total, n: total + n)
     sizes = blocks.select("part", "block", size.alias("size"))
@@ -201,10 +229,11 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                 if zlib.crc32(ids.tobytes()) != b.crc32:
                     raise ValueError(f"damaged block {b.block} of part {b.part}")
                 own = [i.tobytes() for i in np.split(ids, np.cumsum(b.sizes)[:-1])]
-                yield pd.DataFrame({
+                found = pd.DataFrame({
                     "doc_id": pd.array([None if pd.isna(d) else int(d) for d in b.doc_ids], "Int64"),
                     "start": b.start + np.cumsum(b.sizes) - b.sizes, "n_tokens": b.sizes,
-                    "ids_crc32": [zlib.crc32(i) for i in own], "ids": own})
+                    "ids_crc32": [zlib.crc32(i) for i in own]})
+                yield found.assign(ids=own) if with_ids else found
 
-    return blocks.join(starts, ["part", "block"]).mapInPandas(
-        decoded, "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint, ids binary")
+    schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint" + (", ids binary" if with_ids else "")
+    return blocks.join(starts, ["part", "block"]).mapInPandas(decoded, schema)
