@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from postpulse.functions.time import bucket_start
-from postpulse.operators.models import known_author_ids, posts_distinct, running_totals
+from postpulse.operators.models import bucket_author_counts, posts_distinct, running_totals
 
 HLL_LG_K = 14
 
@@ -29,15 +29,14 @@ def activity_10min_approx(posts: DataFrame, authors: DataFrame, minutes: int = 1
     """The 10-minute mart with estimated distinct matched authors per bucket.
 
     count_tweets and csum_tweets stay exact; count_users is a HyperLogLog
-    estimate and csum_users sums the estimates.  No (bucket, author) grouping
-    is shuffled: each bucket carries one sketch.
+    estimate and csum_users sums the estimates.  Posts are counted per bucket
+    and author before they meet the authors, so a busy author stays small.
     """
-    p = posts_distinct(posts).select(bucket_start("created_at", minutes).alias("trunc_10_minute"), "author_id")
-    known = known_author_ids(authors)
-    matched = p.join(known, p["author_id"] == known["_known_id"], "left")
-    per_bucket = matched.groupBy("trunc_10_minute").agg(
-        F.count(F.lit(1)).alias("count_tweets"),
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("_known_id", HLL_LG_K)), F.lit(0))
+    counts = bucket_author_counts(posts_distinct(posts), bucket_start("created_at", minutes), authors)
+    matched = F.when(F.col("matched"), F.col("author_id"))
+    per_bucket = counts.groupBy(F.col("bucket").alias("trunc_10_minute")).agg(
+        F.sum("n_posts").alias("count_tweets"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(matched, HLL_LG_K)), F.lit(0))
         .cast("long").alias("count_users"))
     return running_totals(per_bucket, "trunc_10_minute")
 

@@ -80,10 +80,10 @@ def reject_reasons(titles: DataFrame, limits: dict = TITLES_MAX_LENGTH) -> DataF
     Reasons: a NULL id_movie or title, a text column over its limit, or an
     id_movie already held by a row of smaller id.  The smallest id per
     id_movie comes from a grouped ``min`` joined back; AQE splits the join
-    when one id_movie is very common.
+    when one id_movie is very common, as the rebalance lets it.
     """
     first = (titles.where(F.col("id_movie").isNotNull()).groupBy("id_movie")
-             .agg(F.min("id").alias("_first_id")))
+             .agg(F.min("id").alias("_first_id")).hint("rebalance"))
     t = titles.join(first, "id_movie", "left")
     reasons = [F.when(F.col("id_movie").isNull(), F.lit("not_null:id_movie")),
                F.when(F.col("title").isNull(), F.lit("not_null:title")),

@@ -24,10 +24,6 @@ METRICS = T.StructType([T.StructField("like_count", S), T.StructField("reply_cou
 ID_ONLY = T.StructType([T.StructField("id", S)])
 
 
-def with_entity(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("entity", landed_entity("path"))
-
-
 def entity_lines(lines: DataFrame, entity: str) -> DataFrame:
     """Lines whose path segment after the date is ``entity`` ('posts' or 'authors')."""
     return lines.where(landed_entity("path") == entity)
@@ -83,19 +79,6 @@ def good_author_records(lines: DataFrame) -> DataFrame:
                     *[F.col("_j")[c].alias(c) for c in ("id", "name", "username", "description")])
 
 
-def typed_posts(lines: DataFrame) -> DataFrame:
-    """Warehouse posts from landed post lines: exact ids, UTC times, repeats kept."""
-    r = good_post_records(lines)
-    return r.select(exact_long("id").alias("id"), exact_long("author_id").alias("author_id"),
-                    parse_iso_timestamp("created_at").alias("created_at"), "text", "ingest_date")
-
-
-def typed_authors(lines: DataFrame) -> DataFrame:
-    """Warehouse authors from landed author lines: exact ids, other fields as given."""
-    r = good_author_records(lines)
-    return r.select(exact_long("id").alias("id"), "name", "username", "description", "ingest_date")
-
-
 def raw_day_scan(lines: DataFrame, day: str) -> DataFrame:
     """Parseable post records of one raw day folder, every file included, fields as text."""
     day_lines = lines.where(F.col("path").startswith(f"raw/{day}/posts/"))

@@ -56,10 +56,11 @@ def posts_with_authors(posts: DataFrame, authors: DataFrame) -> DataFrame:
     author id, NULL when the author is unknown or the post has none.  Join
     strategy is left to AQE: a broadcast when the authors side is measured
     below the threshold, else a sort-merge join whose skewed partitions (a
-    very busy author) AQE splits.
+    very busy author) AQE splits.  It can only do so when both sides are
+    shuffled for the join itself, which the rebalance of the authors ensures.
     """
     p = posts_distinct(posts).alias("p")
-    a = authors_dedup(authors).alias("a")
+    a = authors_dedup(authors).hint("rebalance").alias("a")
     return (p.join(a, F.col("a.id") == F.col("p.author_id"), "left")
             .select(F.col("p.id").alias("tweets_id"), F.col("a.id").alias("username_id"),
                     F.col("a.username").alias("username"), F.col("a.name").alias("name"),

@@ -62,12 +62,6 @@ def pages_for_keys(pages: DataFrame, keys: DataFrame) -> DataFrame:
     return full.join(keys, list(PAGE_KEY)).dropDuplicates(list(PAGE_KEY)).drop("_h")
 
 
-def unique_pages(pages: DataFrame) -> DataFrame:
-    """One full row per (search_id, page_no): the earliest fetch wins."""
-    keys = unique_page_keys(pages).select(*PAGE_KEY)
-    return pages_for_keys(pages, keys)
-
-
 def take_pages(uniq: DataFrame, budget: int = DEFAULT_BUDGET, skip_first_page: bool = False) -> DataFrame:
     """Slim rows of the taken pages: (search_id, page_no, fetch key, last_taken, meta_missing, n_posts, ends).
 

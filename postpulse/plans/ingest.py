@@ -15,6 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postpulse import schemas
+from postpulse.functions.json import CORRUPT
 from postpulse.operators import search
 from postpulse.session import new_run_folder
 from postpulse.sinks.lake import hadoop_path_exists, land_days, replace_day_partitions
@@ -25,12 +26,16 @@ ENTITY_SCHEMAS = {"posts": schemas.LAKE_POST, "authors": schemas.LAKE_AUTHOR}
 
 
 def promote_days(spark: SparkSession, raw_root: str, trusted_root: str, entity: str, days: list) -> None:
-    """Copy the raw rows of ``days`` into the trusted history, replacing those days' partitions."""
+    """Copy the raw rows of ``days`` into the trusted history, replacing those days' partitions.
+
+    Damaged lines go to ``<trusted_root>-quarantine`` in the same layout, as ``line`` with their ``_source_file``.
+    """
     if not days:
         return
-    raw = read_zone(spark, raw_root, entity, ENTITY_SCHEMAS[entity])
+    raw = read_zone(spark, raw_root, entity, ENTITY_SCHEMAS[entity], keep_bad=True)
     raw = raw.where(F.col("ingest_date").isin([str(d) for d in days]))
-    replace_day_partitions(raw, trusted_root, entity)
+    replace_day_partitions(raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT, "_source_file"), trusted_root, entity)
+    replace_day_partitions(raw.where(F.col(CORRUPT).isNotNull()).withColumnRenamed(CORRUPT, "line"), f"{trusted_root}-quarantine", entity)
 
 
 def read_trusted(spark: SparkSession, trusted_root: str, entity: str) -> DataFrame:
@@ -39,15 +44,17 @@ def read_trusted(spark: SparkSession, trusted_root: str, entity: str) -> DataFra
 
 
 def stage_accepted_pages(spark: SparkSession, pages: DataFrame, path: str, budget: int = search.DEFAULT_BUDGET,
-                         skip_first_page: bool = False) -> DataFrame:
-    """Select the pages once and keep them in ``path``; posts and authors are flattened from this copy.
+                         skip_first_page: bool = False, done: set = frozenset()) -> DataFrame:
+    """Select the pages once, but for run dates in ``done``, and keep them in ``path``.
+
+    Posts and authors are flattened from this copy.
 
     The written copy also cuts the lineage, so a lost executor later on does
     not rerun the selection shuffle.
     """
-    search.accepted_pages(pages, budget, skip_first_page).write.mode("overwrite") \
-        .partitionBy("ingest_date").parquet(path)
-    return spark.read.parquet(path)
+    accepted = search.accepted_pages(pages, budget, skip_first_page)
+    accepted.where(~F.coalesce(F.col("ingest_date").cast("string").isin(list(done)), F.lit(False))).write.partitionBy("ingest_date").parquet(path)
+    return spark.read.schema(accepted.schema).parquet(path)
 
 
 def run_weekly_ingest(spark: SparkSession, pages: DataFrame, base: str, budget: int = search.DEFAULT_BUDGET,
@@ -95,26 +102,21 @@ def backfill(spark: SparkSession, pages: DataFrame, base: str, budget: int = sea
              skip_first_page: bool = False, stop_after: int | None = None) -> dict:
     """Replay the weekly ingest for every run date, oldest first, resuming after a stop.
 
-    The selection runs once over all pages and the selected pages are
-    staged by run date; each run then lands and promotes only its own day
+    The selection runs once over all pages, and the selected pages of run
+    dates not yet promoted are staged by run date in a new folder; each run then lands and promotes only its own day
     from the staged pages (a partition-pruned read).  A progress log records promoted days, so a restart skips
     them; a day that is not in the log is landed again in full, as a stopped
     run may have left only part of it.  ``stop_after`` ends after that many
     runs, as a stopped job would.
     """
-    staged, raw, trusted, progress = (f"{base}/staged", f"{base}/raw", f"{base}/trusted", f"{base}/progress")
-    if hadoop_path_exists(spark, f"{staged}/pages/_SUCCESS"):
-        accepted = spark.read.parquet(f"{staged}/pages")
-    else:
-        accepted = stage_accepted_pages(spark, pages, f"{staged}/pages", budget, skip_first_page)
+    raw, trusted, progress = f"{base}/raw", f"{base}/trusted", f"{base}/progress"
+    done = promoted_days(spark, progress)
+    accepted = stage_accepted_pages(spark, pages, f"{base}/staged/{uuid.uuid4().hex}", budget, skip_first_page, done)
     staged_posts = search.posts_of_pages(accepted)
     staged_authors = search.authors_of_pages(accepted)
     days = sorted(str(r[0]) for r in staged_posts.select("ingest_date").distinct().collect())
-    done = promoted_days(spark, progress)
     runs = 0
     for day in days:
-        if day in done:
-            continue
         if stop_after is not None and runs >= stop_after:
             break
         for entity, staged_df in (("posts", staged_posts), ("authors", staged_authors)):

@@ -10,15 +10,17 @@ table in place, and rerunning after a failure at any step is safe.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 
 from postpulse.functions.ids import exact_long, is_decimal_id
 from postpulse.functions.time import parse_iso_timestamp
 from postpulse.operators import landed, models
 from postpulse.plans.lake import write_quarantine
 from postpulse.plans.marts import DATABASE, store_mart
-from postpulse.session import new_run_folder, shared_dir
-from postpulse.sinks.catalog import replace_table, replace_views
+from postpulse.session import new_run_folder
+from postpulse.sinks.catalog import point_table, replace_views
 from postpulse.sources import tables
+from postpulse.sources.landed import zone_lines
 
 
 TYPED_COLUMNS = {
@@ -27,12 +29,12 @@ TYPED_COLUMNS = {
 }
 
 
-class InvalidLoad(ValueError):
-    """Staged rows failed validation; the warehouse table was left unchanged."""
+#: A load with a greater share of lines that do not parse is refused.
+MAX_BAD_SHARE = 0.5
 
 
-def warehouse_root(spark: SparkSession) -> str:
-    return f"{shared_dir(spark)}/postpulse/warehouse"
+class InvalidLoad(ValueError):
+    """Staged rows failed validation; the warehouse table was left unchanged."""
 
 
 def _typed_columns(entity: str):
@@ -44,49 +46,47 @@ def _typed_columns(entity: str):
             j["description"].alias("description")]
 
 
-def stage_and_replace(spark: SparkSession, lines: DataFrame, entity: str, run: str) -> DataFrame:
-    """Parse an entity's landed lines once, stage them, validate, then replace the warehouse table.
+def stage_and_replace(spark: SparkSession, lines: DataFrame, entity: str, run: str,
+                      max_bad_share: float = MAX_BAD_SHARE) -> DataFrame:
+    """Parse an entity's landed lines once, stage them, validate, then point the warehouse table at them.
 
-    The staged copy holds every line of the entity with its parse flag and
-    typed fields, so quarantine, validation and the table swap all read it
-    instead of parsing again.  Validation (one aggregate over the staged
-    rows) checks that every landed line of the entity was staged and that
-    every id text that is a valid id kept an exact value; only then is the
-    table replaced.  Returns the staged typed rows, which later reloads never
-    overwrite.
+    The staged copy under ``run`` keeps loadable and other lines in folders of
+    their own, so the table needs no second copy and quarantine no second
+    parse.  A load is refused when no line has a valid id, when more than
+    ``max_bad_share`` of the lines do not parse, or when an id lost its exact
+    value.  Returns the staged typed rows, which later reloads never overwrite.
     """
     fields = landed.POST_FIELDS if entity == "posts" else landed.AUTHOR_FIELDS
-    parsed = landed.parse_lines(landed.entity_lines(lines, entity), fields)
     staged_path = f"{run}/staged/{entity}"
-    (parsed.select("path", "byte_pos", "ingest_date", "_ok", F.when(~F.col("_ok"), F.col("line")).alias("bad_line"),
-                   is_decimal_id(F.col("_j")["id"]).alias("_id_ok"), *_typed_columns(entity))
-     .write.mode("errorifexists").parquet(staged_path))
-    staged = spark.read.parquet(staged_path)
-    bad = staged.where(~F.col("_ok")).select("path", "byte_pos", "ingest_date", F.col("bad_line").alias("line"),
-                                             F.lit("unparseable").alias("reason"))
+    staged = landed.parse_lines(lines, fields).select(
+        "path", "byte_pos", "ingest_date", F.col("_ok").alias("loadable"), F.when(~F.col("_ok"), F.col("line")).alias("bad_line"),
+        is_decimal_id(F.col("_j")["id"]).alias("id_ok"), *_typed_columns(entity))
+    staged.write.mode("errorifexists").partitionBy("loadable").parquet(staged_path)
+    schema, staged = staged.schema, spark.read.schema(staged.schema).parquet(staged_path)
+    bad = staged.where(~F.col("loadable")).select("path", "byte_pos", "ingest_date", F.col("bad_line").alias("line"),
+                                                  F.lit("unparseable").alias("reason"))
     write_quarantine(bad, f"{run}/quarantine/{entity}")
-    typed = staged.where("_ok").select(*TYPED_COLUMNS[entity])
-    check = staged.agg(F.count(F.lit(1)).alias("staged"),
-                       F.count(F.when(F.col("_ok") & F.col("_id_ok"), 1)).alias("id_texts"),
-                       F.count(F.when(F.col("_ok") & F.col("id").isNotNull(), 1)).alias("ids")).first()
-    landed_lines = landed.entity_lines(lines, entity).count()
-    if check.staged != landed_lines or check.id_texts != check.ids:
-        raise InvalidLoad(f"{entity}: staged {check.staged} of {landed_lines} landed lines, "
-                          f"{check.ids} exact ids for {check.id_texts} id texts")
+    check = staged.agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("loadable")).alias("bad"),
+                       F.count_if(F.col("loadable") & F.col("id_ok")).alias("id_texts"),
+                       F.count_if(F.col("loadable") & F.col("id").isNotNull()).alias("ids")).first()
     if not check.ids:
         raise InvalidLoad(f"{entity}: no landed line has a valid id; the table stays as it is")
-    replace_table(typed, f"{DATABASE}.{entity}", f"{warehouse_root(spark)}/{entity}")
-    return typed
+    if check.bad > max_bad_share * check.lines or check.id_texts != check.ids:
+        raise InvalidLoad(f"{entity}: {check.bad} of {check.lines} lines do not parse, "
+                          f"{check.ids} exact ids for {check.id_texts} id texts; the table stays as it is")
+    columns = T.StructType([schema[c] for c in TYPED_COLUMNS[entity]])
+    point_table(spark, f"{DATABASE}.{entity}", f"{staged_path}/loadable=true", columns)
+    return spark.read.schema(columns).parquet(f"{staged_path}/loadable=true")
 
 
 def load_posts(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
-    """Replace the warehouse posts table from landed post lines (validated first)."""
-    return stage_and_replace(spark, lines, "posts", run)
+    """Replace the warehouse posts table from landed lines (validated first)."""
+    return stage_and_replace(spark, landed.entity_lines(lines, "posts"), "posts", run)
 
 
 def load_authors(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
-    """Replace the warehouse authors table from landed author lines (validated first)."""
-    return stage_and_replace(spark, lines, "authors", run)
+    """Replace the warehouse authors table from landed lines (validated first)."""
+    return stage_and_replace(spark, landed.entity_lines(lines, "authors"), "authors", run)
 
 
 def recreate_model_views(posts: DataFrame, authors: DataFrame) -> None:
@@ -111,6 +111,8 @@ def load_trusted_authors(spark: SparkSession, folder: str, run: str | None = Non
     """Reload the warehouse authors table from the whole landed author history."""
     run = run or new_run_folder(spark, "warehouse")
     authors = load_authors(spark, tables.landed_records(spark, folder), run)
+    if spark.catalog.tableExists(f"{DATABASE}.posts"):
+        recreate_model_views(spark.table(f"{DATABASE}.posts"), authors)
     return authors.select("id", "name", "username", "description", "ingest_date")
 
 
@@ -122,3 +124,11 @@ def refresh_warehouse(spark: SparkSession, folder: str, run: str | None = None)
     authors = load_authors(spark, lines, run)
     recreate_model_views(posts, authors)
     return store_mart(spark, models.activity_10min(posts, authors), "activity_10min_refreshed", "trunc_10_minute")
+
+
+def refresh_from_trusted(spark: SparkSession, trusted_root: str, run: str | None = None) -> DataFrame:
+    """As :func:`refresh_warehouse`, from the trusted zone that the weekly ingest writes."""
+    run = run or new_run_folder(spark, "warehouse")
+    posts, authors = (stage_and_replace(spark, zone_lines(spark, trusted_root, e), e, run) for e in ("posts", "authors"))
+    recreate_model_views(posts, authors)
+    return store_mart(spark, models.activity_10min(posts, authors), "activity_10min_refreshed", "trunc_10_minute")

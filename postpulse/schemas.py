@@ -59,6 +59,3 @@ TITLES_MAX_LENGTH = {
 }
 TITLES_NOT_NULL = ("id", "id_movie", "title")
 TITLES_UNIQUE = ("id", "id_movie")
-
-# Mart output columns.
-MART_COLUMNS = ("count_tweets", "count_users", "csum_tweets", "csum_users")

@@ -23,14 +23,14 @@ def read_zone(spark: SparkSession, root: str, entity: str, schema: T.StructType,
     """Read an entity's JSON lines with ``schema`` (plus ``ingest_date``), optionally one day.
 
     With ``keep_bad`` the ``_corrupt_record`` column and the source file path
-    are kept, so bad lines can be quarantined; otherwise bad lines are dropped.
+    are kept, so bad lines can be quarantined; otherwise a bad line fails the read.
     """
     if keep_bad:
         fields = list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)]
         reader = spark.read.option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
     else:
         fields = list(schema.fields)
-        reader = spark.read.option("mode", "DROPMALFORMED")
+        reader = spark.read.option("mode", "FAILFAST")
     fields.append(T.StructField("ingest_date", T.DateType(), True))
     reader = reader.schema(T.StructType(fields)).option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")
     df = reader.json(zone_path(root, entity))
@@ -41,10 +41,12 @@ def read_zone(spark: SparkSession, root: str, entity: str, schema: T.StructType,
     return df
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Read text lines under ``root`` split on '\\n' only, with their file path."""
-    return (spark.read.option("lineSep", "\n").text(root)
-            .select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("line")))
+def zone_lines(spark: SparkSession, root: str, entity: str) -> DataFrame:
+    """An entity's lines as landed lines (path, ingest_date, byte_pos, line); ``byte_pos`` is NULL."""
+    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("ingest_date", T.DateType())])
+    return (spark.read.schema(schema).option("lineSep", "\n").text(zone_path(root, entity))
+            .select(F.col("_metadata.file_path").alias("path"), "ingest_date",
+                    F.lit(None).cast("long").alias("byte_pos"), F.col("value").alias("line")))
 
 
 def read_json_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:

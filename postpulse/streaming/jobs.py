@@ -56,17 +56,18 @@ def authors_dedup_stream(spark: SparkSession, authors: DataFrame, base: str) ->
 def flatten_pages_stream(spark: SparkSession, pages: DataFrame, base: str) -> DataFrame:
     """Flatten arriving pages into posts; a page fetched twice counts once (earliest fetch wins).
 
-    Each distinct fetch is flattened once; the result keeps, per page, the
+    Each distinct fetch is flattened once, one without posts to a single row
+    without a position, as it too can be the earliest; the result keeps, per page, the
     rows of its earliest fetch, so a copy arriving late with an earlier
     fetch time still wins without rewriting the sink.
     """
     fetches = pages.dropDuplicates(["search_id", "page_no", "fetched_at"])
-    rows = fetches.select("search_id", "page_no", "fetched_at", F.posexplode("data").alias("position", "p")).select(
+    rows = fetches.select("search_id", "page_no", "fetched_at", F.posexplode_outer("data").alias("position", "p")).select(
         "search_id", "page_no", "fetched_at", "position", "p.id", "p.author_id", "p.created_at", "p.text")
     run_available(rows, f"{base}/out", f"{base}/checkpoint")
     out = spark.read.parquet(f"{base}/out")
-    first = out.groupBy("search_id", "page_no").agg(F.min("fetched_at").alias("fetched_at"))
-    return out.join(first, ["search_id", "page_no", "fetched_at"]).select(
+    first = out.groupBy("search_id", "page_no").agg(F.min("fetched_at").alias("first_fetch"))
+    return out.join(first, ["search_id", "page_no"]).where("position is not null and fetched_at <=> first_fetch").select(
         "search_id", "page_no", "position", "id", "author_id", "created_at", "text")
 
 

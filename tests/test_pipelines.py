@@ -158,3 +158,43 @@ def test_failed_load_keeps_previous_table(spark, data_root, scratch):
     with pytest.raises(Exception):
         warehouse.load_posts(spark, sf, scratch)
     assert spark.table(f"{DATABASE}.posts").count() == before
+
+
+def test_search_pages_to_stored_mart(spark, sf01, scratch):
+    from postpulse.functions.ids import exact_long
+    from postpulse.functions.time import parse_iso_timestamp
+    pages = tables.search_pages(spark, sf01)
+    out = ingest.run_weekly_ingest(spark, pages, scratch)
+    mart = warehouse.refresh_from_trusted(spark, out["trusted"], f"{scratch}/load").collect()
+    posts = search.batch_posts(pages).select(exact_long("id").alias("id"), exact_long("author_id").alias("author_id"),
+                                             parse_iso_timestamp("created_at").alias("created_at"), "text")
+    authors = search.batch_authors(pages).select(exact_long("id").alias("id"), "name", "username", "description")
+    assert mart == models.activity_10min(posts, authors).collect() and mart
+
+
+def test_results_and_views_outlive_a_reload(spark, data_root, scratch):
+    first = warehouse.refresh_warehouse(spark, f"{data_root}/sf0.01", scratch + "/1")
+    rows = first.collect()
+    warehouse.refresh_warehouse(spark, f"{data_root}/odd", scratch + "/2")
+    assert first.collect() == rows
+    warehouse.load_trusted_authors(spark, f"{data_root}/sf0.01", scratch + "/3")
+    assert spark.table("posts_with_authors").count() == spark.table("posts_distinct").count()
+
+
+def test_damaged_lines_are_quarantined_on_promotion(spark, scratch):
+    # Made-up raw day with a line cut off in the middle.
+    lines = spark.createDataFrame([('{"id":"1","text":"x"}',), ('{"id":"2","te',)], "value string")
+    lines.write.text(f"{scratch}/raw/posts/ingest_date=2024-01-07")
+    ingest.promote_days(spark, f"{scratch}/raw", f"{scratch}/trusted", "posts", ["2024-01-07"])
+    assert [r.id for r in ingest.read_trusted(spark, f"{scratch}/trusted", "posts").collect()] == ["1"]
+    bad = spark.read.json(f"{scratch}/trusted-quarantine/posts").collect()
+    assert [r.line for r in bad] == ['{"id":"2","te']
+
+
+def test_backfill_takes_up_new_run_dates(spark, sf01, scratch):
+    pages = tables.search_pages(spark, sf01)
+    verdicts = search.search_verdicts(pages).where("status = 'accepted'")
+    early = verdicts.where(F.col("run_date") == verdicts.agg(F.min("run_date")).first()[0])
+    ingest.backfill(spark, pages.join(early.select("search_id"), "search_id", "left_semi"), scratch)
+    out = ingest.backfill(spark, pages, scratch)
+    assert _bag(ingest.read_trusted(spark, out["trusted"], "posts")) == _bag(search.batch_posts(pages))

@@ -73,3 +73,15 @@ def test_reject_reasons_with_a_hot_id_movie(spark, data_root, no_broadcast):
     assert "unique:id_movie" not in hot_rows[0][1]
     assert all("unique:id_movie" in reasons for _, reasons in hot_rows[1:])
     assert len(rows) == n + n // 2
+
+
+def test_joins_split_a_busy_key(spark, no_broadcast):
+    # Made-up rows: most posts are by one author, most titles share one id_movie.
+    posts = spark.range(40_000).repartition(8).select(
+        "id", F.when(F.col("id") % 10 > 0, F.lit(5)).otherwise(F.col("id")).alias("author_id"),
+        F.expr("timestamp_ntz'2024-04-01 00:00:00'").alias("created_at"), F.sha2(F.col("id").cast("string"), 512).alias("text"))
+    authors = spark.range(3_000).select("id", *[F.col("id").cast("string").alias(c) for c in ("name", "username", "description")])
+    titles = posts.select("id", F.col("author_id").cast("string").alias("id_movie"), F.col("text").alias("title"))
+    for joined in (models.posts_with_authors(posts, authors), constraints.reject_reasons(titles, {"title": 200})):
+        joined.collect()
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()

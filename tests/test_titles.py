@@ -96,3 +96,31 @@ def test_dense_index_keeps_null_groups_and_spreads_a_hot_group(spark):
     got = dense_index(df, ["g"], ["pos"], "idx").collect()
     assert len(got) == len(rows)
     assert all(r.idx == r.pos for r in got)
+
+
+def test_snapshot_keeps_texts_that_look_like_null(spark, scratch):
+    # Made-up descriptions: the mark for NULL itself, with more backslashes, within a text, and NULL.
+    texts = ["\\N", "\\\\N", "\\\\\\N", "N", "a\\N", "\\N\n", "", None]
+    base = spark.createDataFrame(list(enumerate(texts)), "id long, description string")
+    rows = base.select(*[F.col(f.name) if f.name in base.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                         for f in schemas.TITLES.fields])
+    back = titles.export_snapshot(rows, scratch)
+    assert [r.description for r in back.orderBy("id").collect()] == texts
+
+
+def test_snapshot_files_follow_the_row_count(spark, scratch):
+    from postpulse.sinks.csv import promote_snapshot, write_snapshot
+    rows = spark.range(900).select(*[F.col("id").cast(f.dataType).alias(f.name) for f in schemas.TITLES.fields])
+    write_snapshot(rows, scratch, "2024-01-07", rows_per_file=100)
+    current = promote_snapshot(spark, scratch, "2024-01-07", schemas.TITLES)
+    assert len(spark.read.text(current).inputFiles()) == 9
+
+
+def test_database_table_is_created_and_filled_once(spark, data_root):
+    from postpulse.plans.marts import jdbc_url
+    from postpulse.sinks.jdbc import create_jdbc_table, read_jdbc_table
+    rows = tables.titles(spark, f"{data_root}/odd")
+    create_jdbc_table(rows, jdbc_url(spark), "TITLES_ONCE")
+    assert spark_rows(read_jdbc_table(spark, jdbc_url(spark), "TITLES_ONCE")) == spark_rows(rows)
+    with pytest.raises(Exception, match="(?i)exists"):
+        create_jdbc_table(rows.limit(1), jdbc_url(spark), "TITLES_ONCE")
