@@ -3,7 +3,7 @@
 A run validates the pages, selects each search's pages (page budget, end
 token), rejects searches with a missing meta or no posts, and lands the posts
 and their included authors under the run date.  Landing fails when that day
-already exists; promotion then replaces the day's trusted partition, so a
+was already landed and promoted; promotion then replaces the day's trusted partition, so a
 rerun never appends a day twice.  A backfill replays every run date, oldest
 first, and resumes after a stop.
 """
@@ -18,7 +18,7 @@ from postpulse import schemas
 from postpulse.functions.json import CORRUPT
 from postpulse.operators import search
 from postpulse.session import new_run_folder
-from postpulse.sinks.lake import hadoop_path_exists, land_days, replace_day_partitions
+from postpulse.sinks.lake import hadoop_path_exists, replace_day_partitions
 from postpulse.sources import tables
 from postpulse.sources.landed import read_zone
 
@@ -62,17 +62,23 @@ def run_weekly_ingest(spark: SparkSession, pages: DataFrame, base: str, budget:
     """Validate, select, land and promote one or more run dates of search pages under ``base``.
 
     Writes ``base/reports/anomalies`` and ``base/reports/rejected`` before
-    landing anything, then ``base/raw`` and ``base/trusted``.
+    landing anything, then ``base/raw`` and ``base/trusted``.  Fails before
+    landing when one of the run dates is already in the log of promoted days;
+    a run date that a stopped run left half landed is landed again in full.
     """
     search.search_page_anomalies(pages).write.mode("overwrite").json(f"{base}/reports/anomalies")
     verdicts = search.search_verdicts(pages, budget, skip_first_page)
     verdicts.where(F.col("status") != "accepted").write.mode("overwrite").json(f"{base}/reports/rejected")
     raw, trusted = f"{base}/raw", f"{base}/trusted"
     accepted = stage_accepted_pages(spark, pages, f"{base}/staged/{uuid.uuid4().hex}", budget, skip_first_page)
-    days = land_days(search.posts_of_pages(accepted), raw, "posts")
-    land_days(search.authors_of_pages(accepted), raw, "authors")
-    promote_days(spark, raw, trusted, "posts", days)
-    promote_days(spark, raw, trusted, "authors", days)
+    days = [r[0] for r in accepted.select("ingest_date").distinct().collect()]
+    again = promoted_days(spark, f"{base}/progress").intersection(map(str, days))
+    if again:
+        raise FileExistsError(f"already landed for {sorted(again)}")
+    for entity, rows in (("posts", search.posts_of_pages(accepted)), ("authors", search.authors_of_pages(accepted))):
+        replace_day_partitions(rows, raw, entity)
+        promote_days(spark, raw, trusted, entity, days)
+    log_promoted(spark, f"{base}/progress", days)
     return {"raw": raw, "trusted": trusted, "days": sorted(days)}
 
 
@@ -98,6 +104,12 @@ def promoted_days(spark: SparkSession, progress: str) -> set:
     return {str(r[0]) for r in spark.read.schema("ingest_date date").json(progress).collect()}
 
 
+def log_promoted(spark: SparkSession, progress: str, days: list) -> None:
+    if days:
+        spark.createDataFrame([(str(d),) for d in days], "d string").coalesce(1).select(
+            F.col("d").cast("date").alias("ingest_date")).write.mode("append").json(progress)
+
+
 def backfill(spark: SparkSession, pages: DataFrame, base: str, budget: int = search.DEFAULT_BUDGET,
              skip_first_page: bool = False, stop_after: int | None = None) -> dict:
     """Replay the weekly ingest for every run date, oldest first, resuming after a stop.
@@ -122,8 +134,7 @@ def backfill(spark: SparkSession, pages: DataFrame, base: str, budget: int = sea
         for entity, staged_df in (("posts", staged_posts), ("authors", staged_authors)):
             replace_day_partitions(staged_df.where(F.col("ingest_date") == F.lit(day).cast("date")), raw, entity)
             promote_days(spark, raw, trusted, entity, [day])
-        spark.createDataFrame([(day,)], "d string").select(F.col("d").cast("date").alias("ingest_date")) \
-            .write.mode("append").json(progress)
+        log_promoted(spark, progress, [day])
         runs += 1
     return {"raw": raw, "trusted": trusted, "days": days}
 

@@ -42,22 +42,6 @@ def land_day(df: DataFrame, root: str, entity: str, day) -> str:
     return path
 
 
-def land_days(df: DataFrame, root: str, entity: str) -> list:
-    """Land several days at once, failing before any write if one of them already exists.
-
-    The distinct days are few (one per weekly run), so listing them on the
-    driver is cheap; the rows themselves are written by one partitioned job.
-    """
-    spark = df.sparkSession
-    days = [r[0] for r in df.select("ingest_date").distinct().collect()]
-    existing = [d for d in days if hadoop_path_exists(spark, day_folder(root, entity, d))]
-    if existing:
-        raise FileExistsError(f"raw {entity} already landed for {sorted(map(str, existing))}")
-    (df.hint("rebalance", "ingest_date").write.mode("append").partitionBy("ingest_date")
-     .options(**JSON_OPTIONS).json(zone_path(root, entity)))
-    return days
-
-
 def replace_day_partitions(df: DataFrame, root: str, entity: str, fmt: str = "json") -> None:
     """Replace the ``ingest_date`` partitions present in ``df``; other days stay untouched.
 

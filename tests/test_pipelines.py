@@ -198,3 +198,14 @@ def test_backfill_takes_up_new_run_dates(spark, sf01, scratch):
     ingest.backfill(spark, pages.join(early.select("search_id"), "search_id", "left_semi"), scratch)
     out = ingest.backfill(spark, pages, scratch)
     assert _bag(ingest.read_trusted(spark, out["trusted"], "posts")) == _bag(search.batch_posts(pages))
+
+
+def test_ingest_goes_on_after_a_stop_between_posts_and_authors(spark, sf01, scratch, monkeypatch):
+    pages = tables.search_pages(spark, sf01)
+    with monkeypatch.context() as patched:
+        patched.setattr(search, "authors_of_pages", lambda accepted: accepted.select(F.raise_error(F.lit("stopped")).alias("id"), "ingest_date"))
+        with pytest.raises(Exception, match="stopped"):
+            ingest.run_weekly_ingest(spark, pages, scratch)
+    out = ingest.run_weekly_ingest(spark, pages, scratch)
+    assert _bag(ingest.read_trusted(spark, out["trusted"], "posts")) == _bag(search.batch_posts(pages))
+    assert _bag(ingest.read_trusted(spark, out["trusted"], "authors")) == _bag(search.batch_authors(pages))
