@@ -1,11 +1,12 @@
 """Quality filtering by weak supervision.
 
-Rules look at simple counts of a text and vote for or against it, or abstain.
+Rules look at simple counts of a text and vote for, weakly against or strongly
+against it, or abstain.  Several votes for a text can outweigh a weak one against it.
 Expectation-maximisation over all documents estimates how often each rule votes
 rightly on good and on bad texts, without any labels, and a document is kept by
 its posterior probability of being good instead of having to pass every rule.
 Documents matter to the estimate only by their combination of votes, of which
-there are at most ``3 ** len(RULES)``, so Spark counts the combinations and the
+there are at most four to the power of the rules, so Spark counts the combinations and the
 iterations run over that small table.
 
 NULL and empty texts have no words and fail the base rule.  Repeated rows are
@@ -23,13 +24,16 @@ from postpulse.llm.frames import stored
 NOT_WORD = r"[\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5
-#: What the estimates are held to, so that texts which fail a single rule aren't taken for a variety of
-#: good ones: the least share of bad texts that pass a rule, the most good and the least bad ones that fail it.
+FOR, ABSTAIN, AGAINST, STRONGLY_AGAINST = 1, 0, -1, -2
+#: What the estimates are held to, so that texts which fail a single rule by far aren't taken for a variety of
+#: good ones: the least share of bad texts that pass a rule, the most good and the least bad ones that fail it by far.
 PASSED_BY_BAD, FAILED_BY_GOOD, FAILED_BY_BAD = 0.7, 0.001, 0.2
+#: A weak vote against a text makes it at most so many times less likely to be good.
+WEAK = 2.5
 
 
 def with_counts(docs: DataFrame) -> DataFrame:
-    """``docs`` (text, ...) with n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words."""
+    """``docs`` (text, ...) with n_words, word_chars, n_symbols, n_lines, n_dup_lines and n_repeat_words."""
     text = F.coalesce("text", F.lit(""))
     words, spans = F.col("_words"), F.col("_spans")
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.regexp_replace(x, NOT_WORD, "")) > 0)
@@ -44,6 +48,7 @@ def with_counts(docs: DataFrame) -> DataFrame:
     counted = counted.withColumns({
         "n_words": F.size(words).cast("long"),
         "word_chars": F.length(F.array_join(words, "")).cast("long"),
+        "n_lines": F.size("_lines").cast("long"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
         "_spans": F.slice(F.transform(words, span), F.lit(1), F.greatest(F.size(words) - WINDOW + 1, F.lit(0)))})
     counted = counted.withColumn("_repeats", F.size(spans) > F.size(F.array_distinct(spans)))
@@ -68,27 +73,27 @@ def _covered(spans: Column) -> Column:
     return bound(bound(ranked, places), length)
 
 
-def _vote(value: Column, good: Column, bad: Column) -> Column:
-    return F.when(good, 1).when(bad, -1).otherwise(0)
+def _vote(good: Column, bad: Column, very_bad: Column) -> Column:
+    return F.when(good, FOR).when(very_bad, STRONGLY_AGAINST).when(bad, AGAINST).otherwise(ABSTAIN)
 
 
 def rule_votes() -> dict[str, Column]:
-    """Each rule's vote on the columns of :func:`with_counts`: 1 for, -1 against, 0 abstains."""
+    """Each rule's vote on the columns of :func:`with_counts`."""
     n = F.greatest("n_words", F.lit(1))
     length, symbols = F.col("word_chars") / n, F.col("n_symbols") / n
-    repeats, lines = F.col("n_repeat_words") / n, F.col("n_dup_lines")
+    repeats, lines = F.col("n_repeat_words") / n, F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1))
     text = F.coalesce("text", F.lit(""))
     size = F.greatest(F.length(text), F.lit(1))
     capitals = (size - F.length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))) / size
     shouts = (size - F.length(F.translate(text, "!?", ""))) / n
     return {
-        "long_enough": _vote(n, n >= 30, F.lit(False)),
-        "word_length": _vote(length, length.between(3, 9), ~length.between(2, 14)),
-        "few_symbols": _vote(symbols, symbols < 0.02, symbols > 0.1),
-        "few_repeats": _vote(repeats, repeats < 0.02, repeats > 0.1),
-        "few_copied_lines": _vote(lines, lines == 0, lines > 2),
-        "few_capitals": _vote(capitals, capitals < 0.12, capitals > 0.35),
-        "calm": _vote(shouts, shouts < 0.05, shouts > 0.3),
+        "long_enough": _vote(n >= 30, F.lit(False), F.lit(False)),
+        "word_length": _vote(length.between(3, 9), ~length.between(2, 14), ~length.between(1.5, 20)),
+        "few_symbols": _vote(symbols < 0.02, symbols > 0.1, symbols > 0.25),
+        "few_repeats": _vote(repeats < 0.02, repeats > 0.1, repeats > 0.2),
+        "few_copied_lines": _vote(lines < 0.05, lines > 0.3, lines > 0.6),
+        "few_capitals": _vote(capitals < 0.12, capitals > 0.35, capitals > 0.6),
+        "calm": _vote(shouts < 0.05, shouts > 0.3, shouts > 1),
     }
 
 
@@ -102,8 +107,8 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50,
     that start keeps a rule that never votes from deciding anything.
     """
     rules = len(patterns[0][0]) if patterns else 0
-    start = {1: (0.9, 0.6), 0: (0.09, 0.15), -1: (0.01, 0.25)}
-    model = [start | {0: (1.0, 1.0)} for _ in range(rules)]
+    start = {FOR: (0.9, 0.6), ABSTAIN: (0.069, 0.15), AGAINST: (0.03, 0.1), STRONGLY_AGAINST: (0.001, 0.15)}
+    model = [start | {ABSTAIN: (1.0, 1.0)} for _ in range(rules)]
     total = sum(n for _, n in patterns)
     strength = 1.0 + 0.01 * total
     for _ in range(rounds):
@@ -117,8 +122,10 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50,
         prior = min(0.9, max(0.5, (mass[0] + 0.8 * strength) / (total + strength))) if total else prior
         for j in range(rules):
             good, bad = ({v: (seen[j][v][s] + strength * start[v][s]) / (mass[s] + strength) for v in start} for s in (0, 1))
-            model[j] = {1: (good[1], max(bad[1], PASSED_BY_BAD)), 0: (1.0, 1.0),
-                        -1: (min(good[-1], FAILED_BY_GOOD), max(bad[-1], FAILED_BY_BAD))}
+            weak = bad[AGAINST]
+            model[j] = {FOR: (good[FOR], max(bad[FOR], PASSED_BY_BAD)), ABSTAIN: (1.0, 1.0),
+                        AGAINST: (min(max(good[AGAINST], weak / WEAK), weak), weak),
+                        STRONGLY_AGAINST: (min(good[STRONGLY_AGAINST], FAILED_BY_GOOD), max(bad[STRONGLY_AGAINST], FAILED_BY_BAD))}
     return prior, model
 
 
@@ -138,8 +145,8 @@ def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
     prior, model = fit_votes(patterns)
     odds = F.lit(math.log(prior / (1 - prior)))
     for name, seen in zip(votes, model):
-        weight = {v: math.log(good / bad) for v, (good, bad) in seen.items()}
-        odds = odds + F.when(F.col(name) == 1, weight[1]).when(F.col(name) == -1, weight[-1]).otherwise(weight[0])
+        for vote, (good, bad) in seen.items():
+            odds = odds + F.when(F.col(name) == vote, math.log(good / bad)).otherwise(0.0)
     failed = (n < 10) | (F.col("n_repeat_words") * 100 > n * 20)
     return counted.withColumns({"base_failed": failed, "quality": 1 / (1 + F.exp(-odds))}).withColumn(
         "kept", ~F.col("base_failed") & (F.col("quality") >= threshold)).drop(*votes)
