@@ -12,7 +12,9 @@ text.  Buckets too large for one task are split into blocks, and every two
 blocks meet in a task of their own, so no link is lost.
 
 NULL and empty texts have no shingles and are linked with nothing; a text with
-fewer words than a shingle is one shingle.  Repeated rows fall together.
+fewer words than a shingle is one shingle.  Rows are told apart by id and text, so
+different texts without an id, or with the same one, stay apart.  Repeated rows
+fall together.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from postpulse.llm.frames import stored
 
@@ -89,17 +91,19 @@ def bands(values: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def row_key() -> Column:
+    """What tells the rows of a table (doc_id, text) apart; rows without an id sort last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
 def _signed(words: int):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
+            for text in batch["text"]:
                 found = shingle_set(text, words)
-                if len(found):
-                    rows.append((doc, len(found), node_of(found), bands(signature(found))))
-                else:
-                    rows.append((doc, 0, None, None))
-            yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "bands"]).astype({"doc_id": "Int64"})
+                rows.append((len(found), node_of(found), bands(signature(found))) if len(found) else (0, None, None))
+            yield batch[["key"]].join(pd.DataFrame(rows, columns=["n_shingles", "node", "bands"], index=batch.index))
     return sign
 
 
@@ -141,7 +145,7 @@ def _confirmed(words: int, similarity: int):
                     out.append(links())
                     task, found = (key, one, two), {}
                 shingles = shingle_set(text, words)
-                if node == node_of(shingles):  # another text may share the document's id
+                if node == node_of(shingles):  # another text may share the id and hash
                     found[node] = shingles
             yield pd.concat(out) if out else pd.DataFrame([], columns=["a", "b"])
         yield links()
@@ -155,7 +159,7 @@ def node_of(shingles: np.ndarray) -> bytes:
 
 def confirmed_links(docs: DataFrame, nodes: DataFrame, words: int, similarity: int) -> DataFrame:
     """Links (a, b) between ``nodes`` that connect all that share a bucket and are similar enough."""
-    members = nodes.select("node", "first_doc", "n_shingles", F.explode("bands").alias("bucket"))
+    members = nodes.select("node", "first_row", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = (members.groupBy("bucket")
                .agg(F.count("*").alias("n"), F.sum("n_shingles").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who"))
                .where("n > 1").groupBy("n", "size", "who").agg(F.min("bucket").alias("bucket"))  # equal buckets of other bands
@@ -163,9 +167,9 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame, words: int, similarity: i
     block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
     tasks = stored(members.join(buckets, "bucket").withColumn("block", block)
                    .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-                   .select("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "first_doc"))
-    texts = docs.select(F.col("doc_id").alias("first_doc"), "text").join(tasks.select("first_doc").distinct(), "first_doc", "left_semi")
-    return (tasks.join(texts, "first_doc").select("bucket", "one", "two", "node", "text")
+                   .select("bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "node", "first_row"))
+    texts = docs.select(row_key().alias("first_row"), "text").join(tasks.select("first_row").distinct(), "first_row", "left_semi")
+    return (tasks.join(texts.dropDuplicates(["first_row"]), "first_row").select("bucket", "one", "two", "node", "text")
             .repartition("bucket", "one", "two").sortWithinPartitions("bucket", "one", "two")
             .mapInPandas(_confirmed(words, similarity), "a binary, b binary"))
 
@@ -194,25 +198,28 @@ def components(links: DataFrame) -> DataFrame:
         before, pairs = state, stored(tied(tied(pairs, True), False))
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id (its least doc_id) and ``kept``."""
-    signed = stored(docs.select("doc_id", "text").mapInPandas(
-        _signed(words), "doc_id bigint, n_shingles bigint, node binary, bands array<bigint>"))
+def _grouped(docs: DataFrame, words: int, similarity: int) -> DataFrame:
+    """Per row of ``docs``: its key, n_shingles, and the least key of its component as ``first``."""
+    signed = stored(docs.select(row_key().alias("key"), "text").mapInPandas(
+        _signed(words), "key struct<no_id: boolean, doc_id: bigint, text_hash: bigint>, n_shingles bigint, node binary, bands array<bigint>"))
     nodes = stored(signed.where("n_shingles > 0").groupBy("node").agg(
-        F.min("doc_id").alias("first_doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
+        F.min("key").alias("first_row"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")))
     roots = stored(components(confirmed_links(docs, nodes, words, similarity)))
-    named = nodes.select("node", "first_doc").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    names = named.groupBy("root").agg(F.min("first_doc").alias("component_id"))
-    found = named.join(names, "root").select("node", "component_id")
-    return (signed.join(found, "node", "left")
-            .withColumn("component_id", F.coalesce("component_id", "doc_id"))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    named = nodes.select("node", "first_row").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    names = named.groupBy("root").agg(F.min("first_row").alias("first"))
+    found = named.join(names, "root").select("node", "first")
+    return signed.join(found, "node", "left").select("key", "n_shingles", F.coalesce("first", "key").alias("first"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): doc_id, n_shingles, component_id (its least doc_id) and ``kept``."""
+    return _grouped(docs, words, similarity).select(
+        "key.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"), (F.col("key") == F.col("first")).alias("kept"))
 
 
 def without_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = 80) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the least doc_id."""
-    kept = stored(near_duplicates(docs, words, similarity).where("kept").groupBy("doc_id").count()
-                  .withColumnsRenamed({"doc_id": "_kept", "count": "_rows"}))
-    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")))
-    once = rows.where("_rows = 1").unionByName(rows.where("_rows > 1").dropDuplicates(["doc_id"]))
+    kept = stored(_grouped(docs, words, similarity).where("key = first").groupBy(F.col("key").alias("_kept")).agg(F.count("*").alias("_rows")))
+    rows = docs.withColumn("_key", row_key()).join(kept, F.col("_key") == F.col("_kept"))
+    once = rows.where("_rows = 1").unionByName(rows.where("_rows > 1").dropDuplicates(["_key"]))
     return once.select(docs.columns)
