@@ -20,8 +20,10 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 PROFILE = 400
 UNKNOWN = "und"
-#: Texts whose n-grams fit no profile better than this are in none of the learned languages.
-LEAST_SCORE = 0.05
+#: A text is in none of the learned languages if it scores less than this share of the lowest scores of labelled texts.
+BELOW_LOWEST = 0.8
+#: The most that can be asked of a text: few labelled texts fit their own profiles far better than other texts do.
+MOST_ASKED = 0.35
 
 
 @cache
@@ -51,11 +53,15 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": counts})
 
 
+def _sampled(labelled: DataFrame, max_docs: int) -> DataFrame:
+    known = labelled.where("lang is not null and text is not null")
+    part = int(1_000_000 * min(1.0, max_docs / max(known.count(), 1)))
+    return known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part)
+
+
 def learn_profiles(labelled: DataFrame, max_docs: int = 20_000, size: int = PROFILE) -> dict[str, np.ndarray]:
     """Profiles of the languages in ``labelled`` (text, lang), from a seeded sample of about ``max_docs`` rows."""
-    known = labelled.where("lang is not null and text is not null").select("text", "lang")
-    part = int(1_000_000 * min(1.0, max_docs / max(known.count(), 1)))
-    sample = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part)
+    sample = _sampled(labelled, max_docs).select("text", "lang")
     counts = sample.mapInPandas(_counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     rows = counts.withColumn("place", place).where(F.col("place") <= size).orderBy("lang", "place").collect()
@@ -90,8 +96,18 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
         judged, "doc_id bigint, text_hash bigint, lang_pred string, score double")
 
 
-def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """``docs`` without those in none of the languages of ``profiles``."""
-    rejected = identify(docs, profiles).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < LEAST_SCORE))
+def least_score(labelled: DataFrame, profiles: dict[str, np.ndarray], max_docs: int = 5_000) -> float:
+    """The score that a text in one of the languages of ``profiles`` reaches, from a seeded sample of ``labelled`` (doc_id, text, lang).
+
+    One in a thousand labelled texts may score less, so that a few wrong labels don't let every text pass.
+    """
+    scores = identify(_sampled(labelled, max_docs), profiles).where(F.col("lang_pred") != UNKNOWN)
+    lowest = scores.agg(F.percentile("score", F.lit(0.001))).first()[0]
+    return min(MOST_ASKED, BELOW_LOWEST * (lowest or 0.0))
+
+
+def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least: float) -> DataFrame:
+    """``docs`` without those in none of the languages of ``profiles``, which score under ``least``."""
+    rejected = identify(docs, profiles).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
     rejected = rejected.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).distinct()
     return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
