@@ -60,11 +60,17 @@ def fixed_spans(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _cue(text: str, start: int) -> str | None:
+    """The word and marks right before ``start`` on the same line."""
+    cue = CUE.search(text[max(0, start - 40):start])
+    return cue[0].lower() if cue else None
+
+
 def _introduced(text: str) -> Iterator[tuple[str, int, int]]:
-    """Identifier-like words with the word and marks before them on the same line."""
+    """Identifier-like words with their cues."""
     for m in IDENTIFIER.finditer(text):
-        if cue := CUE.search(text[max(0, m.start() - 40):m.start()]):
-            yield cue[0].lower(), m.start(), m.end()
+        if cue := _cue(text, m.start()):
+            yield cue, m.start(), m.end()
 
 
 def _observed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,7 +78,10 @@ def _observed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for text in batch["text"].dropna():
             seeds = fixed_spans(text) + [("key", m.start(), m.end()) for m in CREDENTIAL.finditer(text)]
-            for cue, start, end in _introduced(text):
+            places = {(start, end): cue for cue, start, end in _introduced(text)}
+            begun = {start for start, _ in places}  # a seed that is such a word, or begins one, is there already
+            places |= {(s, e): cue for _, s, e in seeds if s not in begun and (cue := _cue(text, s))}
+            for (start, end), cue in places.items():
                 rows.append((cue, text[start:end], float(any(s < end and start < e for _, s, e in seeds))))
         yield pd.DataFrame(rows, columns=["cue", "value", "seed"])
 
