@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from postpulse.session import new_run_folder
-from postpulse.llm import decontaminate, language, mixing, neardup, pages, pii, quality, tokens, toxicity, urls
+from postpulse.llm.frames import stored
+from postpulse.llm import clustering, decontaminate, filter_audit, language, mixing, neardup, pages, pii, quality, sharding, tokens, toxicity, urls
 
 
 def contaminated_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -96,3 +97,26 @@ def personal_data_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each document holds personal data."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     return pii.personal_data(docs, pii.learn_cues(docs))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five common filters remove from each source, in every order of the filters."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text", "source")
+    return filter_audit.interactions(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
+
+
+def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 8) -> DataFrame:
+    """The shard of each document and its place there; all shards hold nearly the same number of bytes."""
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
+    sizes = stored(sharding.slot_sizes(docs))
+    maps = new_run_folder(spark, "slot_maps")
+    sharding.publish_map(sharding.balanced_map(sizes, shards), maps)
+    placed = sharding.shard_positions(docs, sizes, sharding.read_map(spark, maps))
+    return placed.select(
+        "doc_id", sharding.stored_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
+        F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+
+
+def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The nearest of 40 centroids for each embedding, after five rounds of moving the centroids."""
+    return clustering.clustered(spark.read.parquet(f"{sf_dir}/embeddings.parquet"))
