@@ -111,10 +111,10 @@ def sharded_documents(spark: SparkSession, sf_dir: str, shards: int = 8) -> Data
     sizes = stored(sharding.slot_sizes(docs))
     maps = new_run_folder(spark, "slot_maps")
     sharding.publish_map(sharding.balanced_map(sizes, shards), maps)
-    placed = sharding.shard_positions(docs, sizes, sharding.read_map(spark, maps))
+    placed = sharding.shard_positions(docs, sizes, sharding.read_map(spark, maps),
+                                      size=sharding.stored_bytes(), text_crc32=F.crc32(F.coalesce("text", F.lit(""))))
     return placed.select(
-        "doc_id", sharding.stored_bytes().alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"),
-        F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", F.col("position").alias("slot"), F.lit(None).cast("int").alias("grown_shard"))
 
 
 def clustered_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -98,18 +98,20 @@ def in_shards(docs: DataFrame, slot_map: DataFrame, slots: int = SLOTS) -> DataF
     return docs.withColumn("shard", F.element_at(owners, virtual_slot(slots) + 1)["shard"])
 
 
-def shard_positions(docs: DataFrame, sizes: DataFrame, slot_map: DataFrame, slots: int = SLOTS) -> DataFrame:
-    """Documents with their ``shard`` and their ``position`` in it, counted from 0 without gaps.
+def shard_positions(docs: DataFrame, sizes: DataFrame, slot_map: DataFrame, slots: int = SLOTS, **facts: Column) -> DataFrame:
+    """(doc_id, ``facts``, shard, position): where each document lies in its shard, counted from 0 without gaps.
 
-    ``sizes`` are the :func:`slot_sizes` of the same documents.  A shard holds its slots
-    one after another, so only documents of one slot have to be put in order.
+    ``sizes`` are the :func:`slot_sizes` of the same documents.  A shard holds its slots one after
+    another, so only documents of one slot have to be put in order.  No text is shuffled for it.
     """
     before = Window.partitionBy("shard").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.join(slot_map, "slot").select("slot", F.coalesce(F.sum("n_docs").over(before), F.lit(0)).alias("start"))
-    starts = starts.agg(F.array_sort(F.collect_list(F.struct("slot", "start")))).scalar()
-    slot = virtual_slot(slots)
-    in_slot = F.row_number().over(Window.partitionBy(slot).orderBy("doc_id", F.xxhash64("text")))
-    return in_shards(docs, slot_map, slots).withColumn("position", F.element_at(starts, slot + 1)["start"] + in_slot - 1)
+    starts = sizes.join(slot_map, "slot").select("slot", "shard", F.coalesce(F.sum("n_docs").over(before), F.lit(0)).alias("start"))
+    places = starts.agg(F.array_sort(F.collect_list(F.struct("slot", "shard", "start")))).scalar()
+    rows = docs.select("doc_id", virtual_slot(slots).alias("_slot"), F.xxhash64("text").alias("_text"),
+                       *[fact.alias(name) for name, fact in facts.items()])
+    in_slot = F.row_number().over(Window.partitionBy("_slot").orderBy("doc_id", "_text"))
+    place = F.element_at(places, F.col("_slot") + 1)
+    return rows.select("doc_id", *facts, place["shard"].alias("shard"), (place["start"] + in_slot - 1).alias("position"))
 
 
 def write_shards(docs: DataFrame, slot_map: DataFrame, path: str, slots: int = SLOTS) -> None:
