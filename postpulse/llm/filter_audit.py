@@ -23,7 +23,7 @@ from collections.abc import Iterator, Sequence
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
 
-from postpulse.llm.frames import WORD, stored
+from postpulse.llm.frames import WORD, broadcast_if_small, stored
 
 #: Ids of one range agree in all but this many low bits, so no list is longer than 2 to this power.
 RANGE_BITS = 14
@@ -45,12 +45,12 @@ def failures(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     judged = stored(docs.select(
         "doc_id", F.coalesce(F.col("doc_id"), F.xxhash64("text")).alias("id"), F.coalesce("source", F.lit("")).alias("part"),
-        F.sha2(text, 256).alias("content"), *[failed.alias(name) for name, failed in text_failures(text).items()]))
-    # Only repeated texts meet the documents again: few rows, which Spark broadcasts if they are small enough.
-    repeated = (judged.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
-                .where("copies > 1").drop("copies"))
+        F.unhex(F.sha2(text, 256)).alias("content"), *[failed.alias(name) for name, failed in text_failures(text).items()]))
+    # One row a repeated text.  While these are few, the documents need no shuffle and a text with very many copies no task of its own.
+    repeated = stored(judged.groupBy("content").agg(F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+                      .where("copies > 1").drop("copies"))
     copied = F.coalesce(F.col("doc_id") > F.col("first_id"), F.col("first_id").isNotNull())
-    return judged.join(repeated, "content", "left").withColumn("E", copied).drop("content", "first_id")
+    return judged.join(broadcast_if_small(repeated), "content", "left").withColumn("E", copied).drop("content", "first_id")
 
 
 def posting_lists(rows: DataFrame, lists: Sequence[str]) -> DataFrame:
