@@ -4,9 +4,9 @@ inside whole-stage code generation; none of them is a Python UDF."""
 from postpulse.functions.time import bucket_start, parse_iso_timestamp, trunc_minute
 from postpulse.functions.ids import exact_long, is_decimal_id
 from postpulse.functions.text import hashtag_pattern, has_hashtag
-from postpulse.functions.json import is_json_object, landed_entity, parse_json_fields
+from postpulse.functions.json import is_one_object, landed_entity, parse_object
 
 __all__ = [
     "bucket_start", "parse_iso_timestamp", "trunc_minute", "exact_long", "is_decimal_id",
-    "hashtag_pattern", "has_hashtag", "is_json_object", "landed_entity", "parse_json_fields",
+    "hashtag_pattern", "has_hashtag", "is_one_object", "landed_entity", "parse_object",
 ]

@@ -1,8 +1,8 @@
 """Landed JSON lines.
 
 Each landed line should hold one JSON object.  ``from_json`` with a declared
-schema parses it in the JVM; a ``_corrupt_record`` field flags lines that do
-not parse (truncated objects, arrays, bare values).  Fields declared as
+schema parses it in the JVM; lines that hold anything else (truncated objects,
+arrays, bare values, two objects) give NULL.  Fields declared as
 strings receive a JSON number as its decimal text, and a missing field or a
 JSON null becomes NULL while an empty string stays empty.
 """
@@ -18,28 +18,35 @@ def _col(c):
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_json_fields(line, schema: T.StructType) -> Column:
-    """Struct of ``schema`` fields plus ``_corrupt_record`` (non-NULL when the line is bad)."""
-    full = T.StructType(list(schema.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-    return F.from_json(_col(line), full, {**STRICT, "columnNameOfCorruptRecord": CORRUPT})
-
-
-def is_one_object(line) -> Column:
-    """True when the text is one complete JSON object, with nothing but white space around it.
+def _elements(line: Column, element: T.DataType) -> Column:
+    """The text as the elements of an array, if it is one complete JSON object; else NULL.
 
     The parser stops after the first value.  So the text is parsed as the only
     element of an array and as the value of a field, which both fail, or give
     more than one element, when anything follows the object.
     """
     line = F.btrim(_col(line), F.lit(" \t\r\n"))
-    element = F.from_json(F.concat(F.lit("["), line, F.lit("]")), "array<string>", STRICT)
+    elements = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(element), STRICT)
     value = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "v string", STRICT)["v"]
-    return F.coalesce(line.startswith("{") & (F.size(element) == 1) & value.isNotNull(), F.lit(False))
+    return F.when(line.startswith("{") & (F.size(elements) == 1) & value.isNotNull(), elements)
+
+
+def is_one_object(line) -> Column:
+    """True when the text is one complete JSON object, with nothing but white space around it."""
+    return _elements(line, T.StringType()).isNotNull()
+
+
+def parse_object(line, fields: T.StructType) -> Column:
+    """The ``fields`` of a text that is one complete JSON object; NULL for any other text."""
+    return F.get(_elements(line, fields), F.lit(0))
 
 
-def is_json_object(line, parsed: Column) -> Column:
-    """True when ``line`` is one JSON object and ``parsed``, its :func:`parse_json_fields`, is sound."""
-    return parsed.isNotNull() & parsed[CORRUPT].isNull() & is_one_object(line)
+def inline_object(line, fields: T.StructType) -> Column:
+    """Generator: the ``fields`` as columns, and no row for a text that is not one complete JSON object.
+
+    Unlike a filter on :func:`parse_object`, this parses each text once.
+    """
+    return F.inline(_elements(line, fields))
 
 
 def landed_entity(path) -> Column:

@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions.ids import exact_long, is_decimal_id
-from postpulse.functions.json import is_json_object, is_one_object, landed_entity, parse_json_fields
+from postpulse.functions.json import inline_object, is_one_object, landed_entity, parse_object
 from postpulse.functions.time import parse_iso_timestamp
 from postpulse.operators.ordering import dense_index
+from postpulse.schemas import LAKE_AUTHOR, LAKE_POST
 
 S = T.StringType()
 POST_FIELDS = T.StructType([T.StructField(n, S) for n in
                             ("id", "author_id", "created_at", "text", "lang", "public_metrics")])
 AUTHOR_FIELDS = T.StructType([T.StructField(n, S) for n in ("id", "name", "username", "description", "verified")])
 METRICS = T.StructType([T.StructField("like_count", S), T.StructField("reply_count", S)])
+LAKE_FIELDS = {"posts": LAKE_POST, "authors": LAKE_AUTHOR}
 ID_ONLY = T.StructType([T.StructField("id", S)])
 
 
@@ -35,9 +37,7 @@ def parse_lines(lines: DataFrame, fields: T.StructType) -> DataFrame:
     Every field is read as a string, so a JSON number keeps its decimal text
     and no type mismatch can turn a good object into a bad record.
     """
-    parsed = parse_json_fields("line", fields)
-    return (lines.withColumn("_j", parsed)
-            .withColumn("_ok", is_json_object("line", F.col("_j"))))
+    return lines.withColumn("_j", parse_object("line", fields)).withColumn("_ok", F.col("_j").isNotNull())
 
 
 def _field(name: str):
@@ -65,18 +65,14 @@ def parse_author_lines(lines: DataFrame) -> DataFrame:
         F.when(~F.col("_ok"), F.col("line")).alias("bad_line"))
 
 
-def good_post_records(lines: DataFrame) -> DataFrame:
-    """Parseable post lines as (path, byte_pos, ingest_date, id, author_id, created_at, text) text."""
-    p = parse_lines(entity_lines(lines, "posts"), POST_FIELDS).where("_ok")
-    return p.select("path", "byte_pos", "ingest_date",
-                    *[F.col("_j")[c].alias(c) for c in ("id", "author_id", "created_at", "text")])
+def good_records(lines: DataFrame, entity: str) -> DataFrame:
+    """Parseable lines of an entity as (path, byte_pos, ingest_date) and its four lake fields as text."""
+    return entity_lines(lines, entity).select("path", "byte_pos", "ingest_date", inline_object("line", LAKE_FIELDS[entity]))
 
 
-def good_author_records(lines: DataFrame) -> DataFrame:
-    """Parseable author lines as (path, byte_pos, ingest_date, id, name, username, description) text."""
-    p = parse_lines(entity_lines(lines, "authors"), AUTHOR_FIELDS).where("_ok")
-    return p.select("path", "byte_pos", "ingest_date",
-                    *[F.col("_j")[c].alias(c) for c in ("id", "name", "username", "description")])
+def good_post_records(lines: DataFrame) -> DataFrame:
+    """Parseable post lines as (path, byte_pos, ingest_date, id, author_id, created_at, text) text."""
+    return good_records(lines, "posts")
 
 
 def raw_day_scan(lines: DataFrame, day: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators import approx, hashtags, quality
+from postpulse.operators import approx, hashtags, mentions, quality
 from postpulse.sources import tables
 
 DEFAULT_TAG = "EmberCrown"
@@ -75,3 +75,8 @@ def hashtag_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
 def author_handle_history(spark: SparkSession, folder: str) -> DataFrame:
     """Every (author id, username) delivered, with first and last delivery."""
     return quality.author_handle_history(tables.authors(spark, folder))
+
+
+def title_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalogue title that people post about: the posts that name it, their authors, first and last time."""
+    return mentions.title_mentions(tables.titles(spark, folder), tables.posts(spark, folder))

@@ -8,7 +8,7 @@ from support import assert_same_rows
 
 CASES = ["ingest_batch_summary", "late_arriving_posts", "edited_post_versions", "author_profile_changes",
          "author_handle_history",
-         "posts_unknown_author", "filter_hashtag", "newest_tag_posts", "authors_of_tag_posts"]
+         "posts_unknown_author", "filter_hashtag", "newest_tag_posts", "authors_of_tag_posts", "title_mentions"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -41,3 +41,16 @@ def test_newest_tag_posts_any_cap(spark, sf01, n):
     from postpulse.sources import tables
     sql = reference_sql("postpulse.operators", "newest_tag_posts").replace("LIMIT 20000", f"LIMIT {n}")
     assert_same_rows(newest_tag_posts(tables.posts(spark, sf01), "EmberCrown", n), sql, sf01)
+
+
+def test_titles_named_in_words_and_hashtags(spark):
+    from postpulse.operators.mentions import title_mentions
+    # Made-up titles and posts.
+    titles = spark.createDataFrame([(1, "Ember Crown"), (2, "EMBER  crown!"), (3, "The"), (4, None), (5, "?!"), (6, "The Crown 2"), (7, "Crown")],
+                                   "id bigint, title string")
+    texts = ["so #EmberCrown", "x#EmberCrown", "#EmberCrown_2", "ember, crown #EMBERCROWN", "embers crown", "Ember the crown 2", "", "#The_Crown", None]
+    posts = spark.createDataFrame([(i, i % 3 or None, None, t) for i, t in enumerate(texts)] * 2, "id bigint, author_id bigint, created_at timestamp_ntz, text string")
+    expected = {1: (2, 0), 2: (2, 0), 3: (2, 2), 6: (1, 1), 7: (4, 2)}
+    for rows in (1_000_000, 0):  # with the index of titles sent to every task, and without
+        found = {r["id"]: (r["n_posts"], r["n_authors"]) for r in title_mentions(titles, posts, rows).collect()}
+        assert found == expected
