@@ -19,7 +19,7 @@ def _col(c):
 
 
 def _elements(line: Column, element: T.DataType) -> Column:
-    """The text as the elements of an array, if it is one complete JSON object; else NULL.
+    """An array of the one object that the text is; empty unless it is one complete JSON object.
 
     The parser stops after the first value.  So the text is parsed as the only
     element of an array and as the value of a field, which both fail, or give
@@ -28,12 +28,13 @@ def _elements(line: Column, element: T.DataType) -> Column:
     line = F.btrim(_col(line), F.lit(" \t\r\n"))
     elements = F.from_json(F.concat(F.lit("["), line, F.lit("]")), T.ArrayType(element), STRICT)
     value = F.from_json(F.concat(F.lit('{"v":'), line, F.lit("}")), "v string", STRICT)["v"]
-    return F.when(line.startswith("{") & (F.size(elements) == 1) & value.isNotNull(), elements)
+    # The filter names the parsed elements once, so that they are parsed once.
+    return F.flatten(F.filter(F.array(elements), lambda e: line.startswith("{") & (F.size(e) == 1) & value.isNotNull()))
 
 
 def is_one_object(line) -> Column:
     """True when the text is one complete JSON object, with nothing but white space around it."""
-    return _elements(line, T.StringType()).isNotNull()
+    return F.coalesce(F.size(_elements(line, T.StringType())) == 1, F.lit(False))
 
 
 def parse_object(line, fields: T.StructType) -> Column:

@@ -8,7 +8,7 @@ a field that appears only in later files is simply NULL in earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, functions as F
+from pyspark.sql import Column, DataFrame, Window, functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions.ids import exact_long, is_decimal_id
@@ -66,13 +66,52 @@ def parse_author_lines(lines: DataFrame) -> DataFrame:
 
 
 def good_records(lines: DataFrame, entity: str) -> DataFrame:
-    """Parseable lines of an entity as (path, byte_pos, ingest_date) and its four lake fields as text."""
-    return entity_lines(lines, entity).select("path", "byte_pos", "ingest_date", inline_object("line", LAKE_FIELDS[entity]))
+    """Those of an entity's lines that parse, as (path, byte_pos, ingest_date) and the entity's four lake fields as text."""
+    return lines.select("path", "byte_pos", "ingest_date", inline_object("line", LAKE_FIELDS[entity]))
+
+
+def damaged_lines(lines: DataFrame) -> DataFrame:
+    """Lines that are not one complete JSON object, with the reason 'unparseable'."""
+    return (lines.where(~is_one_object("line"))
+            .select("path", "byte_pos", "ingest_date", "line", F.lit("unparseable").alias("reason")))
+
+
+def top_level_fields(lines: DataFrame) -> list[str]:
+    """Names of all fields that some complete JSON object has; each distinct list of names is sent once."""
+    names = lines.where(is_one_object("line")).select(F.json_object_keys("line").alias("names")).distinct()
+    return sorted(r[0] for r in names.select(F.explode("names")).distinct().collect())
+
+
+def _typed(text: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StructType):
+        parts = F.from_json(text, T.StructType([T.StructField(f.name, S) for f in kind]))
+        return F.when(text.startswith("{"), F.struct(*[parts[f.name].try_cast(f.dataType).alias(f.name) for f in kind]))
+    return text if kind == S else text.try_cast(kind)
+
+
+def united_records(lines: DataFrame, declared: T.StructType) -> DataFrame:
+    """Every complete JSON object as a row, with all fields that any of them has, matched by their exact names.
+
+    Columns: path, byte_pos, the ``declared`` fields with their types, then all others as text.
+    A field that an object lacks is NULL.  A field named like an earlier column, ignoring case,
+    gets as many underscores as it takes to tell them apart.
+    """
+    kinds = {f.name: f.dataType for f in declared}
+    names = [*kinds, *[n for n in top_level_fields(lines) if n not in kinds]]
+    taken, columns = {"path", "byte_pos"}, []
+    for i, name in enumerate(names):
+        column = name
+        while column.lower() in taken:
+            column += "_"
+        taken.add(column.lower())
+        columns.append(_typed(F.col(f"_{i}"), kinds.get(name, S)).alias(column))
+    fields = inline_object("line", T.StructType([T.StructField(n, S) for n in names]))
+    return lines.select("path", "byte_pos", fields.alias(*[f"_{i}" for i in range(len(names))])).select("path", "byte_pos", *columns)
 
 
 def good_post_records(lines: DataFrame) -> DataFrame:
     """Parseable post lines as (path, byte_pos, ingest_date, id, author_id, created_at, text) text."""
-    return good_records(lines, "posts")
+    return good_records(entity_lines(lines, "posts"), "posts")
 
 
 def raw_day_scan(lines: DataFrame, day: str) -> DataFrame:

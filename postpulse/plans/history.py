@@ -14,9 +14,8 @@ from pyspark.sql import types as T
 from postpulse.functions.time import bucket_start
 from postpulse.operators.models import known_author_ids, running_totals
 from postpulse.plans.marts import DATABASE
-from postpulse.session import new_run_folder
 from postpulse.sinks.catalog import replace_table
-from postpulse.sinks.lake import hadoop_path_exists, list_folder_names
+from postpulse.session import hadoop_path_exists, list_folder_names, new_run_folder
 from postpulse.sources import tables
 from postpulse.streaming import jobs
 from postpulse.schemas import POST_KEY, POSTS

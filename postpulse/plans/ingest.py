@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from postpulse import schemas
 from postpulse.functions.json import CORRUPT
 from postpulse.operators import search
-from postpulse.session import new_run_folder
-from postpulse.sinks.lake import hadoop_path_exists, replace_day_partitions
+from postpulse.session import hadoop_path_exists, new_run_folder
+from postpulse.sinks.lake import replace_day_partitions
 from postpulse.sources import tables
 from postpulse.sources.landed import read_zone
 

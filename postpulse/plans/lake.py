@@ -5,10 +5,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from postpulse import schemas
 from postpulse.operators import landed
 from postpulse.session import new_run_folder
-from postpulse.sinks.lake import write_compacted_lines
+from postpulse.sinks.lake import replace_day_lines, write_compacted_lines
 from postpulse.sources import tables
+from postpulse.sources.landed import zone_lines
 
 DEFAULT_DAY = "2024-03-10"
 DEFAULT_MARKER = "raw/2024-05-01"
@@ -87,3 +89,38 @@ def compact_trusted_files(spark: SparkSession, folder: str, files_per_day: int =
     write_compacted_lines(_lines(spark, folder), path, files_per_day)
     back = spark.read.option("lineSep", "\n").text(path)
     return back.select(F.col("ingest_date").cast("date").alias("ingest_date"), F.col("value").alias("line"))
+
+
+def set_aside(lines: DataFrame, base: str, entity: str) -> None:
+    """Write the damaged ones of ``lines`` to ``<base>/quarantine/<entity>``, and how many there are a day to ``<base>/damaged/<entity>``."""
+    bad = write_quarantine(landed.damaged_lines(lines), f"{base}/quarantine/{entity}")
+    bad.groupBy("ingest_date").count().coalesce(1).write.mode("overwrite").json(f"{base}/damaged/{entity}")
+
+
+def scan_history(spark: SparkSession, history: str, entity: str, first_day: str | None, last_day: str | None, base: str) -> DataFrame:
+    """An entity's records from a range of days of the stored history, fields as text.
+
+    Other days are not read.  Damaged lines are set aside under ``base`` and counted.
+    """
+    lines = zone_lines(spark, history, entity, first_day, last_day)
+    set_aside(lines, base, entity)
+    return landed.good_records(lines, entity).select(*[f.name for f in landed.LAKE_FIELDS[entity]], "ingest_date")
+
+
+def trusted_history_scan(spark: SparkSession, folder: str, entity: str = "posts", first_day: str | None = "2024-03-10",
+                         last_day: str | None = "2024-06-23", base: str | None = None) -> DataFrame:
+    """Store the landed lines by entity and day, then read one entity's records for a range of days only."""
+    base = base or new_run_folder(spark, "lake")
+    replace_day_lines(landed.entity_lines(_lines(spark, folder), entity), f"{base}/history", entity)
+    return scan_history(spark, f"{base}/history", entity, first_day, last_day, base)
+
+
+#: Fields whose type is known; all others are kept as text.
+UNITED_FIELDS = {"posts": schemas.POST_LINE_FIELDS, "authors": schemas.LAKE_AUTHOR}
+
+
+def union_by_name(spark: SparkSession, folder: str, entity: str = "posts", base: str | None = None) -> DataFrame:
+    """All records of an entity in one table, old and new files alike, with every field that any file has."""
+    lines = landed.entity_lines(_lines(spark, folder), entity)
+    set_aside(lines, base or new_run_folder(spark, "lake"), entity)
+    return landed.united_records(lines, UNITED_FIELDS[entity])

@@ -47,14 +47,14 @@ def _typed_columns(entity: str):
 
 
 def stage_and_replace(spark: SparkSession, lines: DataFrame, entity: str, run: str,
-                      max_bad_share: float = MAX_BAD_SHARE) -> DataFrame:
+                      max_bad_share: float = MAX_BAD_SHARE, keep_if_empty: bool = True) -> DataFrame:
     """Parse an entity's landed lines once, stage them, validate, then point the warehouse table at them.
 
     The staged copy under ``run`` keeps loadable and other lines in folders of
     their own, so the table needs no second copy and quarantine no second
     parse.  A load is refused when no line has a valid id, when more than
     ``max_bad_share`` of the lines do not parse, or when an id lost its exact
-    value.  Returns the staged typed rows, which later reloads never overwrite.
+    value.  Without ``keep_if_empty`` a load without valid ids empties the table.  Returns the staged typed rows, which later reloads never overwrite.
     """
     fields = landed.POST_FIELDS if entity == "posts" else landed.AUTHOR_FIELDS
     staged_path = f"{run}/staged/{entity}"
@@ -69,12 +69,14 @@ def stage_and_replace(spark: SparkSession, lines: DataFrame, entity: str, run: s
     check = staged.agg(F.count(F.lit(1)).alias("lines"), F.count_if(~F.col("loadable")).alias("bad"),
                        F.count_if(F.col("loadable") & F.col("id_ok")).alias("id_texts"),
                        F.count_if(F.col("loadable") & F.col("id").isNotNull()).alias("ids")).first()
-    if not check.ids:
+    columns = T.StructType([schema[c] for c in TYPED_COLUMNS[entity]])
+    if not check.ids and not keep_if_empty:
+        spark.createDataFrame([], columns).write.mode("append").parquet(f"{staged_path}/loadable=true")
+    elif not check.ids:
         raise InvalidLoad(f"{entity}: no landed line has a valid id; the table stays as it is")
     if check.bad > max_bad_share * check.lines or check.id_texts != check.ids:
         raise InvalidLoad(f"{entity}: {check.bad} of {check.lines} lines do not parse, "
                           f"{check.ids} exact ids for {check.id_texts} id texts; the table stays as it is")
-    columns = T.StructType([schema[c] for c in TYPED_COLUMNS[entity]])
     point_table(spark, f"{DATABASE}.{entity}", f"{staged_path}/loadable=true", columns)
     return spark.read.schema(columns).parquet(f"{staged_path}/loadable=true")
 
@@ -126,9 +128,10 @@ def refresh_warehouse(spark: SparkSession, folder: str, run: str | None = None)
     return store_mart(spark, models.activity_10min(posts, authors), "activity_10min_refreshed", "trunc_10_minute")
 
 
-def refresh_from_trusted(spark: SparkSession, trusted_root: str, run: str | None = None) -> DataFrame:
+def refresh_from_trusted(spark: SparkSession, trusted_root: str, run: str | None = None, keep_if_empty: bool = True) -> DataFrame:
     """As :func:`refresh_warehouse`, from the trusted zone that the weekly ingest writes."""
     run = run or new_run_folder(spark, "warehouse")
-    posts, authors = (stage_and_replace(spark, zone_lines(spark, trusted_root, e), e, run) for e in ("posts", "authors"))
+    posts, authors = (stage_and_replace(spark, zone_lines(spark, trusted_root, e), e, run, keep_if_empty=keep_if_empty)
+                      for e in ("posts", "authors"))
     recreate_model_views(posts, authors)
     return store_mart(spark, models.activity_10min(posts, authors), "activity_10min_refreshed", "trunc_10_minute")

@@ -10,27 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from postpulse.session import hadoop_path_exists, list_folder_names
 from postpulse.sources.landed import zone_path
 
 JSON_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "true"}
 
 
-def hadoop_path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def list_folder_names(spark: SparkSession, path: str) -> set[str]:
-    """Names of the sub-folders of ``path`` (one listing call), empty when ``path`` is missing."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return set()
-    return {st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()}
-
-
 def day_folder(root: str, entity: str, day) -> str:
     return f"{zone_path(root, entity)}/ingest_date={day}"
 
@@ -72,3 +57,8 @@ def stamp_run_date(df: DataFrame, run_date) -> DataFrame:
 def append_history(df: DataFrame, root: str, entity: str) -> None:
     """Append rows to the history unchanged (no replacement: a rerun adds the day again)."""
     df.write.mode("append").partitionBy("ingest_date").options(**JSON_OPTIONS).json(zone_path(root, entity))
+
+
+def replace_day_lines(lines: DataFrame, root: str, entity: str) -> None:
+    """As :func:`replace_day_partitions`, for (ingest_date, line) rows kept as they are, one a line of text."""
+    replace_day_partitions(lines.select("ingest_date", F.col("line").alias("value")), root, entity, fmt="text")

@@ -8,10 +8,12 @@ a ``_corrupt_record`` column keeps lines that do not parse, and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
 from postpulse.functions.json import CORRUPT
+from postpulse.schemas import LANDED_LINE
+from postpulse.session import hadoop_path_exists
 
 
 def zone_path(root: str, entity: str) -> str:
@@ -41,20 +43,28 @@ def read_zone(spark: SparkSession, root: str, entity: str, schema: T.StructType,
     return df
 
 
-def zone_lines(spark: SparkSession, root: str, entity: str) -> DataFrame:
-    """An entity's lines as landed lines (path, ingest_date, byte_pos, line); ``byte_pos`` is NULL."""
-    schema = T.StructType([T.StructField("value", T.StringType()), T.StructField("ingest_date", T.DateType())])
-    return (spark.read.schema(schema).option("lineSep", "\n").text(zone_path(root, entity))
-            .select(F.col("_metadata.file_path").alias("path"), "ingest_date",
-                    F.lit(None).cast("long").alias("byte_pos"), F.col("value").alias("line")))
+def zone_lines(spark: SparkSession, root: str, entity: str, first_day: str | None = None, last_day: str | None = None) -> DataFrame:
+    """An entity's lines as landed lines (path, ingest_date, byte_pos, line); ``byte_pos`` is NULL.
 
+    Days outside the given bounds, both inclusive, are not read.  An entity that never landed has no lines.
+    """
+    path = zone_path(root, entity)
+    lines = spark.read.option("lineSep", "\n").text(path) if hadoop_path_exists(spark, path) else None
+    if lines is None or "ingest_date" not in lines.columns:  # no day has a file
+        return spark.createDataFrame([], LANDED_LINE)
+    for bound, keeps in ((first_day, lines["ingest_date"].__ge__), (last_day, lines["ingest_date"].__le__)):
+        if bound is not None:
+            lines = lines.where(keeps(F.lit(bound).cast("date")))
+    return _as_landed(lines, F.col("ingest_date"))
 
-def read_json_files(spark: SparkSession, paths: list[str], schema: T.StructType) -> DataFrame:
-    """Read several JSON-lines files or folders as one bag of rows, aligned by column name.
 
-    One multi-path scan with a declared schema: a field missing from older
-    files is NULL there, and a field only newer files carry is kept.  Each row
-    keeps the file it came from.
-    """
-    return (spark.read.schema(schema).option("mode", "PERMISSIVE").json(paths)
-            .withColumn("_source_file", F.col("_metadata.file_path")))
+def file_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The lines of several JSON-lines files or folders as landed lines; the day is the one in the path, if any."""
+    lines = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(paths)
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"(?:^|[/=])(\d{4}-\d{2}-\d{2})/", 1)
+    return _as_landed(lines, F.when(day != "", day).cast("date"))
+
+
+def _as_landed(lines: DataFrame, day: Column) -> DataFrame:
+    return lines.select(F.col("_metadata.file_path").alias("path"), day.alias("ingest_date"),
+                        F.lit(None).cast("long").alias("byte_pos"), F.col("value").alias("line"))

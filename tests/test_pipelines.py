@@ -120,14 +120,15 @@ def test_incremental_mart_resumes_and_reapplies(spark, data_root, scratch):
 def test_small_lake_helpers(spark, scratch):
     from postpulse.operators.hashtags import authors_of_posts
     from postpulse.sinks.lake import append_history, stamp_run_date
-    from postpulse.sources.landed import read_json_files, read_zone
+    from postpulse.operators.landed import united_records
+    from postpulse.sources.landed import file_lines, read_zone
     from postpulse import schemas
     # Made-up records: the second file carries a field the first lacks.
     a = spark.createDataFrame([("1", "x")], "id string, text string")
     b = spark.createDataFrame([("2", "y", "en")], "id string, text string, lang string")
     a.write.json(scratch + "/f1")
     b.write.json(scratch + "/f2")
-    both = read_json_files(spark, [scratch + "/f1", scratch + "/f2"], schemas.POST_LINE_FIELDS)
+    both = united_records(file_lines(spark, [scratch + "/f1", scratch + "/f2"]), schemas.POST_LINE_FIELDS)
     assert sorted((r.id, r.lang) for r in both.collect()) == [("1", None), ("2", "en")]
     day = stamp_run_date(a.withColumn("author_id", F.lit(None).cast("string"))
                          .withColumn("created_at", F.lit(None).cast("string")), "2024-01-07")
