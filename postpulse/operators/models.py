@@ -92,19 +92,40 @@ def running_totals(per_bucket: DataFrame, bucket_name: str) -> DataFrame:
             .orderBy(F.col(bucket_name).asc_nulls_last()))
 
 
+def bucket_totals(posts: DataFrame, authors: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
+    """Per non-empty bucket, count_tweets (distinct posts) and count_users (their distinct matched authors)."""
+    counts = bucket_author_counts(posts_distinct(posts), bucket, authors)
+    return (counts.groupBy("bucket")
+            .agg(F.sum("n_posts").alias("count_tweets"),
+                 F.count(F.when(F.col("matched"), F.lit(1))).alias("count_users"))
+            .withColumnRenamed("bucket", bucket_name))
+
+
 def activity(posts: DataFrame, authors: DataFrame, bucket: Column, bucket_name: str) -> DataFrame:
-    """Generic activity mart over any bucket expression of ``created_at``.
+    """Generic activity mart over any bucket expression of ``created_at``: :func:`bucket_totals` and running totals.
 
-    count_tweets: distinct posts in the bucket, matched or not.  count_users:
-    distinct matched author ids in the bucket.  Empty buckets are absent and a
+    Posts count whether their author is matched or not.  Empty buckets are absent and a
     NULL time forms one NULL bucket that sorts last.
     """
-    counts = bucket_author_counts(posts_distinct(posts), bucket, authors)
-    per_bucket = (counts.groupBy("bucket")
-                  .agg(F.sum("n_posts").alias("count_tweets"),
-                       F.count(F.when(F.col("matched"), F.lit(1))).alias("count_users"))
-                  .withColumnRenamed("bucket", bucket_name))
-    return running_totals(per_bucket, bucket_name)
+    return running_totals(bucket_totals(posts, authors, bucket, bucket_name), bucket_name)
+
+
+def mart_drift(stored: DataFrame, posts: DataFrame, authors: DataFrame) -> DataFrame:
+    """Buckets whose counts in a stored 10-minute mart differ from those of a rebuild, with both.
+
+    A bucket that one side lacks counts 0 there.  One row a bucket and side is compared.
+    """
+    name = "trunc_10_minute"
+    sides = {"stored": stored, "rebuilt": bucket_totals(posts, authors, bucket_start("created_at", 10), name)}
+    counts = {"tweets": "count_tweets", "users": "count_users"}
+
+    def of_side(side: str) -> DataFrame:
+        return sides[side].select(name, *[(F.col(column) if side == s else F.lit(0)).cast("long").alias(f"{s}_{kind}")
+                                          for kind, column in counts.items() for s in sides])
+
+    both = [f"{side}_{kind}" for kind in counts for side in sides]
+    per_bucket = of_side("stored").unionByName(of_side("rebuilt")).groupBy(name).agg(*[F.sum(c).alias(c) for c in both])
+    return per_bucket.where("stored_tweets <> rebuilt_tweets or stored_users <> rebuilt_users")
 
 
 def activity_10min(posts: DataFrame, authors: DataFrame, minutes: int = 10) -> DataFrame:

@@ -110,3 +110,8 @@ def export_mart_jdbc(spark: SparkSession, folder: str, url: str | None = None,
     return back.select(*[F.col(c.upper()).alias(c) if c.upper() in back.columns else F.col(c)
                          for c in ("trunc_10_minute", "count_tweets", "count_users", "csum_tweets", "csum_users")]) \
         .orderBy(F.col("trunc_10_minute").asc_nulls_last())
+
+
+def mart_drift(spark: SparkSession, folder: str, table: str = f"{DATABASE}.activity_10min") -> DataFrame:
+    """Buckets in which a stored 10-minute mart differs from a fresh rebuild, to catch a missed or doubled batch."""
+    return models.mart_drift(spark.table(table), *_inputs(spark, folder))

@@ -16,7 +16,8 @@ from postpulse.functions.ids import exact_long, is_decimal_id
 from postpulse.functions.time import parse_iso_timestamp
 from postpulse.operators import landed, models
 from postpulse.plans.lake import write_quarantine
-from postpulse.plans.marts import DATABASE, store_mart
+from postpulse.plans.marts import DATABASE, expose_model_views, store_mart
+from postpulse.plans.views import publish_views
 from postpulse.session import new_run_folder
 from postpulse.sinks.catalog import point_table, replace_views
 from postpulse.sources import tables
@@ -37,6 +38,10 @@ class InvalidLoad(ValueError):
     """Staged rows failed validation; the warehouse table was left unchanged."""
 
 
+class EmptyLoad(InvalidLoad):
+    """No line had a valid id; the warehouse table was left unchanged."""
+
+
 def _typed_columns(entity: str):
     j = F.col("_j")
     if entity == "posts":
@@ -73,7 +78,7 @@ def stage_and_replace(spark: SparkSession, lines: DataFrame, entity: str, run: s
     if not check.ids and not keep_if_empty:
         spark.createDataFrame([], columns).write.mode("append").parquet(f"{staged_path}/loadable=true")
     elif not check.ids:
-        raise InvalidLoad(f"{entity}: no landed line has a valid id; the table stays as it is")
+        raise EmptyLoad(f"{entity}: no landed line has a valid id; the table stays as it is")
     if check.bad > max_bad_share * check.lines or check.id_texts != check.ids:
         raise InvalidLoad(f"{entity}: {check.bad} of {check.lines} lines do not parse, "
                           f"{check.ids} exact ids for {check.id_texts} id texts; the table stays as it is")
@@ -91,21 +96,13 @@ def load_authors(spark: SparkSession, lines: DataFrame, run: str) -> DataFrame:
     return stage_and_replace(spark, landed.entity_lines(lines, "authors"), "authors", run)
 
 
-def recreate_model_views(posts: DataFrame, authors: DataFrame) -> None:
-    replace_views({
-        "posts_distinct": models.posts_distinct(posts),
-        "authors_dedup": models.authors_dedup(authors),
-        "posts_with_authors": models.posts_with_authors(posts, authors),
-    })
-
-
 def load_trusted_posts(spark: SparkSession, folder: str, run: str | None = None) -> DataFrame:
     """Reload the warehouse posts table from the whole landed post history."""
     run = run or new_run_folder(spark, "warehouse")
     lines = tables.landed_records(spark, folder)
     posts = load_posts(spark, lines, run)
     if spark.catalog.tableExists(f"{DATABASE}.authors"):
-        recreate_model_views(posts, spark.table(f"{DATABASE}.authors"))
+        expose_model_views(posts, spark.table(f"{DATABASE}.authors"))
     return posts.select("id", "author_id", "created_at", "text", "ingest_date")
 
 
@@ -114,7 +111,7 @@ def load_trusted_authors(spark: SparkSession, folder: str, run: str | None = Non
     run = run or new_run_folder(spark, "warehouse")
     authors = load_authors(spark, tables.landed_records(spark, folder), run)
     if spark.catalog.tableExists(f"{DATABASE}.posts"):
-        recreate_model_views(spark.table(f"{DATABASE}.posts"), authors)
+        expose_model_views(spark.table(f"{DATABASE}.posts"), authors)
     return authors.select("id", "name", "username", "description", "ingest_date")
 
 
@@ -124,7 +121,8 @@ def refresh_warehouse(spark: SparkSession, folder: str, run: str | None = None)
     lines = tables.landed_records(spark, folder)
     posts = load_posts(spark, lines, run)
     authors = load_authors(spark, lines, run)
-    recreate_model_views(posts, authors)
+    expose_model_views(posts, authors)
+    publish_views(spark)
     return store_mart(spark, models.activity_10min(posts, authors), "activity_10min_refreshed", "trunc_10_minute")
 
 
@@ -133,5 +131,6 @@ def refresh_from_trusted(spark: SparkSession, trusted_root: str, run: str | None
     run = run or new_run_folder(spark, "warehouse")
     posts, authors = (stage_and_replace(spark, zone_lines(spark, trusted_root, e), e, run, keep_if_empty=keep_if_empty)
                       for e in ("posts", "authors"))
-    recreate_model_views(posts, authors)
+    expose_model_views(posts, authors)
+    publish_views(spark)
     return store_mart(spark, models.activity_10min(posts, authors), "activity_10min_refreshed", "trunc_10_minute")

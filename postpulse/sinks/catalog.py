@@ -56,3 +56,9 @@ def replace_views(views: dict[str, DataFrame]) -> None:
     """(Re)create each named DataFrame as a session view, so SQL users can query the models."""
     for name, df in views.items():
         df.createOrReplaceTempView(name)
+
+
+def publish_view(spark: SparkSession, name: str, sql: str) -> None:
+    """(Re)create a catalog view, which outlives the session; it shows what its tables hold when it is read."""
+    ensure_database(spark, name.split(".")[0])
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {sql}")
