@@ -14,9 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from postpulse.functions.time import bucket_start
-from postpulse.operators.models import bucket_author_counts, posts_distinct, running_totals
+from postpulse.operators.models import bucket_author_counts, known_author_ids, posts_distinct, running_totals
 
 HLL_LG_K = 14
+#: Author ids are 8 bytes each; this many take about 100 MB in a task's memory.
+BROADCAST_AUTHORS = 3_000_000
 
 
 def distinct_authors_approx(posts: DataFrame) -> DataFrame:
@@ -29,10 +31,17 @@ def activity_10min_approx(posts: DataFrame, authors: DataFrame, minutes: int = 1
     """The 10-minute mart with estimated distinct matched authors per bucket.
 
     count_tweets and csum_tweets stay exact; count_users is a HyperLogLog
-    estimate and csum_users sums the estimates.  Posts are counted per bucket
-    and author before they meet the authors, so a busy author stays small.
+    estimate and csum_users sums the estimates.  While the known author ids are
+    few enough to go to every task, each task builds its own sketch per bucket and
+    only these are shuffled.  Beyond, posts are first counted per bucket and author.
     """
-    counts = bucket_author_counts(posts_distinct(posts), bucket_start("created_at", minutes), authors)
+    bucket, known = bucket_start("created_at", minutes), known_author_ids(authors)
+    if known.limit(BROADCAST_AUTHORS + 1).count() <= BROADCAST_AUTHORS:
+        counts = (posts_distinct(posts).select(bucket.alias("bucket"), "author_id", F.lit(1).alias("n_posts"))
+                  .join(F.broadcast(known), F.col("author_id") == F.col("_known_id"), "left")
+                  .withColumn("matched", F.col("_known_id").isNotNull()))
+    else:
+        counts = bucket_author_counts(posts_distinct(posts), bucket, authors)
     matched = F.when(F.col("matched"), F.col("author_id"))
     per_bucket = counts.groupBy(F.col("bucket").alias("trunc_10_minute")).agg(
         F.sum("n_posts").alias("count_tweets"),

@@ -42,12 +42,13 @@ def _with_page_hash(pages: DataFrame) -> DataFrame:
 
 
 def page_flags(pages: DataFrame) -> DataFrame:
-    """Slim rows, one per landed page row: fetch identity, meta flags and post count."""
+    """Slim rows, one per landed page row: fetch identity, meta flags, post count and oldest post (read only where used)."""
     return _with_page_hash(pages).select(
         "search_id", "page_no", "fetched_at", "_h", "query",
         F.col("meta").isNull().alias("meta_missing"),
         (F.col("meta").isNotNull() & F.col("meta.next_token").isNull()).alias("ends"),
-        F.col("meta.next_token").isNull().alias("_stops"), _size0("data").cast("long").alias("n_posts"))
+        F.col("meta.next_token").isNull().alias("_stops"), _size0("data").cast("long").alias("n_posts"),
+        F.array_min(F.transform("data", lambda p: parse_iso_timestamp(p["created_at"]))).alias("oldest_post"))
 
 
 def unique_page_keys(pages: DataFrame) -> DataFrame:
@@ -215,3 +216,30 @@ def query_activity_10min(pages: DataFrame, budget: int = DEFAULT_BUDGET, skip_fi
     return (posts.select("query", bucket_start(parse_iso_timestamp("p.created_at"), 10).alias("trunc_10_minute"),
                          F.col("p.id").alias("id"))
             .groupBy("query", "trunc_10_minute").agg(F.count_distinct("id").alias("n_posts")))
+
+
+#: A search that ends by itself has returned all posts of this many days.
+SEARCH_DAYS = 7
+
+
+def search_coverage(pages: DataFrame, budget: int = DEFAULT_BUDGET) -> DataFrame:
+    """(query, covered_from, covered_to): the period that each search covers.
+
+    A search covers the time up to its first fetch: seven days if it ended by itself, else back to
+    its oldest post.  One with a taken page without meta, or with no such post, covers nothing.
+    """
+    taken = take_pages(unique_page_keys(pages), budget)
+    searches = taken.groupBy("search_id").agg(
+        F.min_by("query", "page_no").alias("query"), F.min("fetched_at").alias("covered_to"), F.min("oldest_post").alias("oldest"),
+        F.bool_or("ends").alias("ends"), F.bool_or("meta_missing").alias("meta_missing"))
+    week_before = F.col("covered_to") - F.make_dt_interval(days=F.lit(SEARCH_DAYS))
+    return (searches.where(~F.col("meta_missing"))
+            .select("query", F.when(F.col("ends"), week_before).otherwise(F.col("oldest")).alias("covered_from"), "covered_to")
+            .where("covered_from <= covered_to"))
+
+
+def search_coverage_gaps(pages: DataFrame, budget: int = DEFAULT_BUDGET) -> DataFrame:
+    """Per query, the periods between its first and last covered moment that no search covers."""
+    earlier = Window.partitionBy("query").orderBy("covered_from", "covered_to").rowsBetween(Window.unboundedPreceding, -1)
+    covered = search_coverage(pages, budget).withColumn("gap_start", F.max("covered_to").over(earlier))
+    return covered.where("covered_from > gap_start").select("query", "gap_start", F.col("covered_from").alias("gap_end"))

@@ -8,6 +8,8 @@ the distinct posts seen so far in Structured Streaming state instead.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 
@@ -48,33 +50,50 @@ def first_delivery_by_bucket(posts: DataFrame, authors: DataFrame) -> DataFrame:
                                                      F.sum("new_users").alias("new_users"))
 
 
+def delivery_marks(posts: DataFrame, authors: DataFrame) -> dict[str, str]:
+    """For each batch date, a mark of all posts delivered up to it and of the known authors.
+
+    It changes when an older batch arrives late, grows or is replaced, so stored weeks built from other rows are told apart.
+    """
+    row = F.xxhash64(*POST_KEY).cast("decimal(38,0)")
+    batches = posts.groupBy("ingest_date").agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("rows")).orderBy("ingest_date").collect()
+    known = known_author_ids(authors).agg(F.sum(F.xxhash64("_known_id").cast("decimal(38,0)"))).first()[0]
+    marks, mark = {}, hashlib.sha256(str(known).encode())
+    for batch in batches:
+        mark.update(f"{batch['ingest_date']} {batch['n']} {batch['rows']};".encode())
+        marks[str(batch["ingest_date"])] = mark.hexdigest()[:32]
+    return marks
+
+
 def weekly_snapshots(spark: SparkSession, posts: DataFrame, authors: DataFrame, base: str,
                      stop_after: int | None = None) -> DataFrame:
     """Store the mart as of each batch date, oldest first, resuming at the first week not stored.
 
     What each batch adds per bucket is written once; week d's mart sums the
-    additions of batches <= d.  A week is stored when its folder has Spark's
-    success marker.
+    additions of batches <= d.  A week is stored when its folder, named after the
+    :func:`delivery_marks` of its posts, has Spark's success marker.
     """
-    weeks = sorted(str(r[0]) for r in posts.select("ingest_date").distinct().collect())
-    counts_path = f"{base}/first_delivery/upto={weeks[-1] if weeks else 'none'}"  # a new batch needs new counts
+    marks = delivery_marks(posts, authors)
+    if not marks:
+        return spark.createDataFrame([], "as_of date, n_buckets bigint, total_tweets bigint, total_users bigint")
+    counts_path = f"{base}/first_delivery/mark={list(marks.values())[-1]}"
     if not hadoop_path_exists(spark, f"{counts_path}/_SUCCESS"):
         first_delivery_by_bucket(posts, authors).write.mode("overwrite").parquet(counts_path)
     counts = spark.read.parquet(counts_path)
-    built = 0
-    for week in weeks:
-        target = f"{base}/marts/as_of={week}"
-        if hadoop_path_exists(spark, f"{target}/_SUCCESS"):
-            continue
-        if stop_after is not None and built >= stop_after:
-            break
-        per_bucket = (counts.where(F.col("first_batch") <= F.lit(week).cast("date")).groupBy("bucket")
-                      .agg(F.sum("new_posts").cast("long").alias("count_tweets"),
-                           F.sum("new_users").cast("long").alias("count_users"))
-                      .withColumnRenamed("bucket", "trunc_10_minute"))
-        running_totals(per_bucket, "trunc_10_minute").write.mode("overwrite").parquet(target)
-        built += 1
-    marts = spark.read.parquet(f"{base}/marts")
+    stored, built = [], 0
+    for week, mark in marks.items():
+        target = f"{base}/marts/as_of={week}/mark={mark}"
+        if not hadoop_path_exists(spark, f"{target}/_SUCCESS"):
+            if stop_after is not None and built >= stop_after:
+                break
+            per_bucket = (counts.where(F.col("first_batch") <= F.lit(week).cast("date")).groupBy("bucket")
+                          .agg(F.sum("new_posts").cast("long").alias("count_tweets"),
+                               F.sum("new_users").cast("long").alias("count_users"))
+                          .withColumnRenamed("bucket", "trunc_10_minute"))
+            running_totals(per_bucket, "trunc_10_minute").write.mode("overwrite").parquet(target)
+            built += 1
+        stored.append(target)
+    marts = spark.read.option("basePath", f"{base}/marts").parquet(*stored)
     return (marts.groupBy(F.col("as_of").cast("date").alias("as_of")).agg(
         F.count(F.lit(1)).alias("n_buckets"), F.sum("count_tweets").cast("long").alias("total_tweets"),
         F.sum("count_users").cast("long").alias("total_users")).orderBy("as_of"))

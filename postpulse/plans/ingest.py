@@ -57,6 +57,22 @@ def stage_accepted_pages(spark: SparkSession, pages: DataFrame, path: str, budge
     return spark.read.schema(accepted.schema).parquet(path)
 
 
+def land_and_promote(spark: SparkSession, accepted: DataFrame, base: str, days: list) -> None:
+    """Land and promote the posts and authors of selected pages, all ``days`` in one write, then log the days."""
+    for entity, rows in (("posts", search.posts_of_pages(accepted)), ("authors", search.authors_of_pages(accepted))):
+        replace_day_partitions(rows, f"{base}/raw", entity)
+        promote_days(spark, f"{base}/raw", f"{base}/trusted", entity, days)
+    log_promoted(spark, f"{base}/progress", days)
+
+
+def ingest_pending(spark: SparkSession, pages: DataFrame, base: str, budget: int = search.DEFAULT_BUDGET) -> str:
+    """Land and promote the run dates that are not yet in the log of promoted days; return the trusted zone."""
+    done = promoted_days(spark, f"{base}/progress")
+    accepted = stage_accepted_pages(spark, pages, f"{base}/staged/{uuid.uuid4().hex}", budget, done=done)
+    land_and_promote(spark, accepted, base, [r[0] for r in accepted.select("ingest_date").distinct().collect()])
+    return f"{base}/trusted"
+
+
 def run_weekly_ingest(spark: SparkSession, pages: DataFrame, base: str, budget: int = search.DEFAULT_BUDGET,
                       skip_first_page: bool = False) -> dict:
     """Validate, select, land and promote one or more run dates of search pages under ``base``.
@@ -75,10 +91,7 @@ def run_weekly_ingest(spark: SparkSession, pages: DataFrame, base: str, budget:
     again = promoted_days(spark, f"{base}/progress").intersection(map(str, days))
     if again:
         raise FileExistsError(f"already landed for {sorted(again)}")
-    for entity, rows in (("posts", search.posts_of_pages(accepted)), ("authors", search.authors_of_pages(accepted))):
-        replace_day_partitions(rows, raw, entity)
-        promote_days(spark, raw, trusted, entity, days)
-    log_promoted(spark, f"{base}/progress", days)
+    land_and_promote(spark, accepted, base, days)
     return {"raw": raw, "trusted": trusted, "days": sorted(days)}
 
 

@@ -5,7 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postpulse.operators import approx, hashtags, mentions, quality
+from postpulse.operators import approx, hashtags, mentions, profiles, quality, trends
+from postpulse.session import new_run_folder
 from postpulse.sources import tables
 
 DEFAULT_TAG = "EmberCrown"
@@ -80,3 +81,20 @@ def author_handle_history(spark: SparkSession, folder: str) -> DataFrame:
 def title_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Per catalogue title that people post about: the posts that name it, their authors, first and last time."""
     return mentions.title_mentions(tables.titles(spark, folder), tables.posts(spark, folder))
+
+
+def activity_peaks(spark: SparkSession, folder: str, factor: float = 3, min_posts: int = 3) -> DataFrame:
+    """Periods in which people suddenly posted much more than in the day before."""
+    return trends.activity_peaks(tables.posts(spark, folder), factor, min_posts)
+
+
+def weekly_rising_words(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    """Per week, the words whose share of posts rose most since the week before."""
+    return trends.weekly_rising_words(tables.posts(spark, folder), n)
+
+
+def posts_with_profile_then(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
+    """Store the history of author profiles, and show every post with the profile its author had at the time."""
+    path = f"{base or new_run_folder(spark, 'profiles')}/profile_history"
+    profiles.profile_history(tables.authors(spark, folder)).write.mode("overwrite").parquet(path)
+    return profiles.posts_with_profile_then(tables.posts(spark, folder), spark.read.parquet(path))

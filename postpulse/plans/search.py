@@ -52,3 +52,8 @@ def search_page_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def query_activity_10min(spark: SparkSession, folder: str, budget: int = search.DEFAULT_BUDGET) -> DataFrame:
     """Per searched hashtag and 10-minute bucket, distinct posts landed."""
     return search.query_activity_10min(_pages(spark, folder), budget)
+
+
+def search_coverage_gaps(spark: SparkSession, folder: str, budget: int = search.DEFAULT_BUDGET) -> DataFrame:
+    """Per searched hashtag, the periods that no search covered."""
+    return search.search_coverage_gaps(_pages(spark, folder), budget)

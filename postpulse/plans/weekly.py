@@ -58,8 +58,8 @@ def weekly_run(spark: SparkSession, pages: DataFrame, base: str, budget: int = s
     ``base/reports/rejected`` lists the searches that were not loaded.
     """
     report_rejected(pages, f"{base}/reports/rejected", budget)
-    lake = ingest.backfill(spark, pages, base, budget)
-    return load_warehouse(spark, lake["trusted"], f"{base}/warehouse/{uuid.uuid4().hex}")
+    trusted = ingest.ingest_pending(spark, pages, base, budget)
+    return load_warehouse(spark, trusted, f"{base}/warehouse/{uuid.uuid4().hex}")
 
 
 def search_pages_to_mart(spark: SparkSession, folder: str, budget: int = search.DEFAULT_BUDGET, base: str | None = None) -> DataFrame:

@@ -51,3 +51,10 @@ def test_heavy_hitters_with_few_counters(spark):
     got = top_authors_approx(posts, k=3, counters=20).collect()
     assert got[0][0] == 7
     assert abs(got[0][1] - 300) <= 900 / 21
+
+
+def test_same_counts_when_authors_are_too_many_to_broadcast(spark, sf01, monkeypatch):
+    from postpulse.operators import approx
+    first = reports.activity_10min_approx(spark, sf01).collect()
+    monkeypatch.setattr(approx, "BROADCAST_AUTHORS", 10)
+    assert reports.activity_10min_approx(spark, sf01).collect() == first

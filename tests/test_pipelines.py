@@ -210,3 +210,11 @@ def test_ingest_goes_on_after_a_stop_between_posts_and_authors(spark, sf01, scra
     out = ingest.run_weekly_ingest(spark, pages, scratch)
     assert _bag(ingest.read_trusted(spark, out["trusted"], "posts")) == _bag(search.batch_posts(pages))
     assert _bag(ingest.read_trusted(spark, out["trusted"], "authors")) == _bag(search.batch_authors(pages))
+
+
+def test_late_batch_changes_the_weeks_after_it(spark, sf01, scratch):
+    posts, authors = tables.posts(spark, sf01), tables.authors(spark, sf01)
+    third = sorted(str(r[0]) for r in posts.select("ingest_date").distinct().collect())[2]
+    history.weekly_snapshots(spark, posts.where(F.col("ingest_date") != third), authors, scratch)
+    got = history.weekly_snapshots(spark, posts, authors, scratch)
+    assert_same_rows(got, reference_sql("postpulse.plans", "weekly_mart_snapshots"), sf01)

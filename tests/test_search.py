@@ -10,6 +10,7 @@ from postpulse.operators import search as ops
 from postpulse.plans import search
 from postpulse.sql_text import reference_sql
 from postpulse import schemas
+from postpulse.sources import tables
 from support import assert_same_rows, canon_rows, spark_rows
 
 SQL_CASES = ["search_pages_scan", "select_search_pages", "search_batch_verdict", "flatten_page_posts",
@@ -84,3 +85,38 @@ def test_page_author_gaps_counts_a_repeated_fetch_once(spark):
     pages = spark.createDataFrame([row, row, later], schemas.SEARCH_PAGE)
     got = {tuple(r) for r in ops.page_author_gaps(pages).collect()}
     assert got == {("s", 0, "2", 2), ("s", 0, None, 1)}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("budget", [200, 2])
+def test_coverage_gaps(spark, data_root, folder, budget):
+    pages, first = tables.search_pages(spark, f"{data_root}/{folder}").collect(), {}
+    for page in pages:
+        key = (page["search_id"], page["page_no"])
+        if key not in first or page["fetched_at"] < first[key]["fetched_at"]:
+            first[key] = page
+    covered = {}
+    for search_id in {key[0] for key in first}:
+        taken = []
+        for number in sorted(n for s, n in first if s == search_id and n < budget):
+            taken.append(first[search_id, number])
+            if taken[-1]["meta"] is None or taken[-1]["meta"]["next_token"] is None:
+                break
+        if not taken or any(page["meta"] is None for page in taken):
+            continue
+        end = min(page["fetched_at"] for page in taken)
+        times = [parse_time(p["created_at"]) for page in taken for p in page["data"] or []]
+        start = min((t for t in times if t), default=None)
+        if any(page["meta"]["next_token"] is None for page in taken):
+            start = end - dt.timedelta(days=7)
+        if start and start <= end:
+            covered.setdefault(taken[0]["query"], []).append((start, end))
+    gaps = []
+    for query, periods in covered.items():
+        reached = None
+        for start, end in sorted(periods):
+            if reached and start > reached:
+                gaps.append((query, reached, start))
+            reached = max(reached or end, end)
+    found = search.search_coverage_gaps(spark, f"{data_root}/{folder}", budget)
+    assert sorted(tuple(r) for r in found.collect()) == sorted(gaps)
