@@ -19,10 +19,11 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 LANES = 1024
@@ -31,49 +32,79 @@ BLOCK_TOKENS = 262_144
 SCALE = 20
 LOW = np.uint64(1 << 31)
 WORD_BITS, SCALE_BITS = np.uint64(32), np.uint64(SCALE)
-#: Words remembered by each Python worker, about 200 MB.
-CACHED_WORDS = 1_000_000
+#: A Python worker remembers at least this many recent words and at most twice as many, about 80 MB.
+CACHED_WORDS = 250_000
+#: Documents whose distinct words are looked up together.
+BATCH = 3_000
+#: Letters that lower-casing and normalizing leave as they are.
+LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 #: Signs after a letter begin a token of their own.
-SIGN = re.compile(r"[.,:;!?%&*#$](?<=[a-zß-öø-ÿ].)")
+SIGN = f"([{LETTERS}])([.,:;!?%&*#$])"
 #: Ends no token but its own.
 MARK = "\0"
-RAW = "part int, block int, doc_ids array<bigint>, sizes array<int>, ids binary"
+RAW = "part int, block int, doc_ids array<bigint>, sizes array<int>, ids binary, seen binary, counts binary"
 CODED = "part int, block int, doc_ids array<bigint>, sizes array<int>, crc32 bigint, words binary, states binary, offsets array<int>"
 
 
 class WordTokenizer:
     """Token ids of texts, for lower-casing tokenizers that split at white space and around punctuation.
 
-    Each distinct word is encoded once and remembered, within a bound.  New words
-    are encoded many at a time, with ``MARK`` as a word of its own between them.
+    Each distinct word of a batch is looked up once among the recent words, and encoded
+    if it is not there.  Words of plain letters go to the tokenizer's model directly, if it
+    takes letters one by one; all others go through the whole tokenizer, many at a
+    time, with ``MARK`` as a word of its own between them.
     """
 
     def __init__(self, content: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
-        self.tokenizer, self.known = Tokenizer.from_str(content), {}
+        self.tokenizer, self.recent, self.older = Tokenizer.from_str(content), {}, {}
         self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.model, split = self.tokenizer.model, self.tokenizer.pre_tokenizer
+        pieces = [split.pre_tokenize_str(letters) for letters in (*LETTERS, LETTERS)] if split else []
+        self.letters = {ord(c): p[0][0] for c, p in zip(LETTERS, pieces)} if all(len(p) == 1 for p in pieces) else {}
+        if not pieces or LETTERS.translate(self.letters) != pieces[-1][0][0]:
+            self.letters = {}
+        self.is_plain = re.compile(f"[{LETTERS}]+" if self.letters else "(?!)").fullmatch
 
     def learn(self, words: list[str]) -> None:
         """Remember the ids of ``words``."""
-        joined = [w for w in words if MARK not in w] if len(self.mark) == 1 else []
+        mixed = []
+        for word in words:
+            if self.is_plain(word):
+                self.recent[word] = np.array([t.id for t in self.model.tokenize(word.translate(self.letters))], np.uint32).tobytes()
+            else:
+                mixed.append(word)
+        joined = [w for w in mixed if MARK not in w] if len(self.mark) == 1 else []
         groups = [joined[i:i + 500] for i in range(0, len(joined), 500)]
         texts = [f" {MARK} ".join(g) for g in groups]
         for group, found in zip(groups, self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)):
             ids = np.array(found.ids, np.uint32)
             marks, data = 4 * np.flatnonzero(ids == self.mark[0]), ids.tobytes()
-            self.known.update(zip(group, map(data.__getitem__, map(slice, [0, *(marks + 4).tolist()], [*marks.tolist(), len(data)]))))
-        for word in set(words).difference(joined):
-            self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+            self.recent.update(zip(group, map(data.__getitem__, map(slice, [0, *(marks + 4).tolist()], [*marks.tolist(), len(data)]))))
+        for word in set(mixed).difference(joined):
+            self.recent[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+
+    def recall(self, words: list[str]) -> list[bytes]:
+        """The ids of distinct ``words``, learned if need be."""
+        if len(self.recent) > CACHED_WORDS:
+            self.recent, self.older = {}, self.recent
+        unknown = [w for w in words if w not in self.recent]
+        self.recent.update((w, self.older[w]) for w in unknown if w in self.older)
+        self.learn([w for w in unknown if w not in self.older])
+        return list(map(self.recent.__getitem__, words))
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        texts = [SIGN.sub(r" \g<0>", _lowered(t)) for t in texts]
-        # These four separate words for Python, but not for tokenizers.
-        words = [t.split() if not any(c in t for c in "\x1c\x1d\x1e\x1f") else [t] for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        self.learn(list(set(chain.from_iterable(words)).difference(self.known)))
-        return [np.frombuffer(b"".join(map(self.known.__getitem__, w)), np.uint32) for w in words]
+        lowered = pa.array(map(_lowered, texts), pa.large_string())
+        words = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, SIGN, r"\1 \2"))
+        coded = words.flatten().dictionary_encode()
+        known, order = self.recall(coded.dictionary.to_numpy(zero_copy_only=False).tolist()), coded.indices.to_numpy()
+        # Every word's ids are copied from those of the distinct words in one go.
+        sizes = np.fromiter(map(len, known), np.int64, len(known)) // 4
+        pool, starts, taken = np.frombuffer(b"".join(known), np.uint32), np.cumsum(sizes) - sizes, sizes[order]
+        ends = np.concatenate([[0], np.cumsum(taken)])
+        ids = pool[np.arange(ends[-1]) + np.repeat(starts[order] - ends[:-1], taken)]
+        return np.split(ids, ends[words.offsets.to_numpy()[1:-1]])
 
 
 def _lowered(text: str) -> str:
@@ -98,12 +129,15 @@ def _blocks(content: str, end_id: int):
         tokenizer, docs, ids, total, block, part = _tokenizer(content), [], [], 0, 0, 0
 
         def row() -> pd.DataFrame:
-            return pd.DataFrame({"part": [part], "block": [block], "doc_ids": [docs], "sizes": [[len(i) for i in ids]],
-                                 "ids": [np.concatenate(ids).tobytes()]})
+            all_ids = np.concatenate(ids)
+            counts = np.bincount(all_ids)
+            seen = np.flatnonzero(counts)
+            return pd.DataFrame({"part": [part], "block": [block], "doc_ids": [docs], "sizes": [[len(i) for i in ids]], "ids": [all_ids.tobytes()],
+                                 "seen": [seen.astype(np.uint32).tobytes()], "counts": [counts[seen].astype(np.uint32).tobytes()]})
 
         for batch in batches:
-            for first in range(0, len(batch), 100):
-                some = batch.iloc[first:first + 100]
+            for first in range(0, len(batch), BATCH):
+                some = batch.iloc[first:first + BATCH]
                 part = int(some["part"].iloc[0])
                 for doc, found in zip(some["doc_id"], tokenizer.encode([t or "" for t in some["text"]])):
                     docs.append(None if pd.isna(doc) else int(doc))
@@ -120,10 +154,10 @@ def _blocks(content: str, end_id: int):
 def _tally(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     total = np.zeros(0, np.int64)
     for batch in batches:
-        for ids in batch["ids"]:
-            found = np.bincount(np.frombuffer(ids, np.uint32))
-            total = np.pad(total, (0, max(0, len(found) - len(total))))
-            total[:len(found)] += found
+        for seen, counts in zip(batch["seen"], batch["counts"]):
+            ids = np.frombuffer(seen, np.uint32)
+            total = np.pad(total, (0, max(0, int(ids.max()) + 1 - len(total))))
+            total[ids] += np.frombuffer(counts, np.uint32)
     seen = np.flatnonzero(total)
     yield pd.DataFrame({"id": seen, "n": total[seen]})
 
@@ -185,7 +219,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                .sortWithinPartitions("doc_id", "text").withColumn("part", F.spark_partition_id()))
     ordered.mapInPandas(_blocks(content, end_id), RAW).write.option("compression", "zstd").parquet(f"{path}/raw")
     raw = spark.read.schema(RAW).parquet(f"{path}/raw")
-    raw.select("ids").mapInPandas(_tally, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{path}/table")
+    raw.select("seen", "counts").mapInPandas(_tally, "id bigint, n bigint").groupBy("id").agg(F.sum("n").alias("n")).coalesce(1).write.parquet(f"{path}/table")
     freq = _frequencies(spark, path)
 
     def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -195,7 +229,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
                 crc32=[zlib.crc32(ids) for ids in batch["ids"]], words=[p[0] for p in packed],
                 states=[p[1] for p in packed], offsets=[p[2] for p in packed])
 
-    raw.mapInPandas(coded, CODED).write.parquet(f"{path}/blocks")
+    raw.drop("seen", "counts").mapInPandas(coded, CODED).write.parquet(f"{path}/blocks")
 
 
 def _frequencies(spark: SparkSession, path: str) -> np.ndarray:
