@@ -11,7 +11,7 @@ rows to learn from, every text is ``und``.  Repeated rows are judged alike.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
 
 import numpy as np
@@ -71,8 +71,8 @@ def learn_profiles(labelled: DataFrame, max_docs: int = 20_000, size: int = PROF
     return {lang: np.array(grams, np.int64).view(np.uint64) for lang, grams in found.items()}
 
 
-def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
-    """``docs`` (doc_id, text) as doc_id, lang_pred and score, 1 for a text in the very order of the profile."""
+def _judge(profiles: dict[str, np.ndarray]) -> Callable[[str | None], tuple[str, float]]:
+    """A function that names the language of a text and says how well it fits."""
     sorted_profiles = [(lang, np.sort(p), np.argsort(p)) for lang, p in sorted(profiles.items())]
 
     def judge(text: str | None) -> tuple[str, float]:
@@ -85,15 +85,20 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
             apart = np.where(known[at] == grams, np.abs(places[at] - np.arange(len(grams))), PROFILE)
             best = min(best, (float(apart.mean()) / PROFILE, lang))
         return best[1], 1 - best[0]
+    return judge
+
+
+def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
+    """``docs`` (doc_id, text) as doc_id, lang_pred and score, 1 for a text in the very order of the profile."""
+    judge = _judge(profiles)
 
     def judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [judge(t) for t in batch["text"]]
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "text_hash": batch["text_hash"].astype("Int64"),
+            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"),
                                 "lang_pred": [f[0] for f in found], "score": [f[1] for f in found]})
 
-    return docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInPandas(
-        judged, "doc_id bigint, text_hash bigint, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInPandas(judged, "doc_id bigint, lang_pred string, score double")
 
 
 def least_score(labelled: DataFrame, profiles: dict[str, np.ndarray], max_docs: int = 5_000) -> float:
@@ -108,6 +113,9 @@ def least_score(labelled: DataFrame, profiles: dict[str, np.ndarray], max_docs:
 
 def in_known_language(docs: DataFrame, profiles: dict[str, np.ndarray], least: float) -> DataFrame:
     """``docs`` without those in none of the languages of ``profiles``, which score under ``least``."""
-    rejected = identify(docs, profiles).where((F.col("lang_pred") == UNKNOWN) | (F.col("score") < least))
-    rejected = rejected.select(F.col("doc_id").alias("_doc"), F.col("text_hash").alias("_hash")).distinct()
-    return docs.join(rejected, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.xxhash64("text") == F.col("_hash")), "left_anti")
+    judge = _judge(profiles)
+
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series([lang != UNKNOWN and fit >= least for lang, fit in map(judge, texts)], dtype=bool)
+
+    return docs.where(F.pandas_udf(known, "boolean")("text"))

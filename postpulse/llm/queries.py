@@ -84,12 +84,11 @@ def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How toxic each document is, learned from four fifths of the labelled ones."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
-    labelled = docs.where(~held_out).join(labels, "doc_id").select("text", "toxic")
-    terms = toxicity.learn_lexicon(labelled)
-    model = toxicity.fit_score(labelled, terms)
-    scored = toxicity.matched(docs, terms, model)
+    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").select("doc_id", "toxic").where(~held_out)
+    labelled = toxicity.labelled_texts(docs, labels)
+    lexicon = toxicity.learn_lexicon(labelled)
+    scored = toxicity.matched(docs, lexicon, toxicity.fit_score(labelled, lexicon))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

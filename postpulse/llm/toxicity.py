@@ -22,7 +22,10 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-WORDS = re.compile(r"[^\W\d_]+|[\"“”„«»]")
+from postpulse.llm.frames import stored
+
+#: Words keep the digits and signs that stand for letters: "w0rthless", "id!ot".
+WORDS = re.compile(r"[^\W\d_](?:[^\W_]|[@$!*](?=[^\W_]))*|[\"“”„«»]")
 QUOTES = frozenset("\"“”„«»")
 REPORTING = frozenset("said says called quoted wrote word term dijo llamó palabra dit écrit mot sagte schrieb wort".split())
 NEAR = 4
@@ -31,9 +34,14 @@ SHORTEST = 4
 
 
 class FuzzyLexicon:
-    """Finds the lexicon word within one edit of a word (none for words under six letters)."""
+    """Finds the lexicon word within one edit of a word.
+
+    A word under six letters is often one edit away from another word, as "crown" from "clown".  It
+    may differ only if it is none of the ``ordinary`` words; without these it may not differ at all.
+    """
 
-    def __init__(self, terms: list[str]):
+    def __init__(self, terms: list[str], ordinary: frozenset[str] | None = None):
+        self.ordinary = ordinary
         self.trie: list[dict[str, int]] = [{}]
         self.ends: dict[int, str] = {}
         for term in terms:
@@ -78,19 +86,35 @@ class FuzzyLexicon:
                 return None
         ends = [(edits, self.ends[node]) for node, edits in state if node in self.ends]
         edits, term = min(ends, default=(9, ""))
-        return (term, edits) if edits == 0 or edits == 1 and min(len(word), len(term)) >= 6 else None
+        if edits == 0 or edits == 1 and (min(len(word), len(term)) >= 6 or self.ordinary is not None and word not in self.ordinary):
+            return term, edits
+        return None
 
 
-def learn_lexicon(labelled: DataFrame, max_docs: int = 50_000, least_docs: int = 3, purity: float = 0.9, size: int = 5_000) -> list[str]:
+def learn_lexicon(labelled: DataFrame, max_docs: int = 50_000, least_docs: int = 3, purity: float = 0.9) -> FuzzyLexicon:
     """Words of at least ``least_docs`` toxic rows of ``labelled`` (text, toxic) that are toxic ``purity`` of the time.
 
-    Learns from a seeded sample of about ``max_docs`` rows.
+    Learns from a seeded sample of about ``max_docs`` rows, which also bounds the number of words.  Short
+    words of other rows count as ordinary words, not as misspellings.
     """
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     counts = (_sampled(labelled, max_docs).select("toxic", F.explode(words).alias("word")).where(F.length("word") >= SHORTEST)
               .groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")))
-    rows = counts.where((F.col("bad") >= least_docs) & (F.col("bad") >= purity * F.col("n"))).orderBy(F.desc("bad"), "word").limit(size)
-    return [r["word"] for r in rows.collect()]
+    is_term = (F.col("bad") >= least_docs) & (F.col("bad") >= purity * F.col("n"))
+    is_ordinary = (F.length("word") <= 6) & (F.col("n") > F.col("bad"))
+    rows = counts.select("word", is_term.alias("is_term")).where(is_term | is_ordinary).orderBy("word").collect()
+    return FuzzyLexicon([r["word"] for r in rows if r["is_term"]], frozenset(r["word"] for r in rows if not r["is_term"]))
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, max_docs: int = 50_000) -> DataFrame:
+    """(text, toxic) of a seeded sample of about ``max_docs`` labels, kept in the shared folder.
+
+    The sample is drawn from the ``labels`` (doc_id, toxic) alone, so only its few ids meet the documents.
+    """
+    known = labels.where("doc_id is not null and toxic is not null")
+    part = int(1_000_000 * min(1.0, max_docs / max(known.count(), 1)))
+    chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < part)
+    return stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic"))
 
 
 def _sampled(labelled: DataFrame, max_docs: int) -> DataFrame:
@@ -118,10 +142,10 @@ def _matches(text: str | None, lexicon: FuzzyLexicon, known: dict[str, tuple[str
     return tuple(sums)
 
 
-def matched(docs: DataFrame, terms: list[str], model: np.ndarray | None = None) -> DataFrame:
+def matched(docs: DataFrame, lexicon: FuzzyLexicon, model: np.ndarray | None = None) -> DataFrame:
     """``docs`` (doc_id, ...) with the sums of their matches and, given a ``model``, their score."""
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        lexicon, known = FuzzyLexicon(terms), {}
+        known = {}
         for batch in batches:
             sums = np.array([_matches(t, lexicon, known) for t in batch["text"]]).reshape(-1, 3)
             yield batch.drop(columns="text").assign(exact=sums[:, 0], fuzzy=sums[:, 1], quoted=sums[:, 2],
@@ -141,9 +165,9 @@ def score(sums: np.ndarray, model: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-_features(sums) @ model))
 
 
-def fit_score(labelled: DataFrame, terms: list[str], max_docs: int = 50_000) -> np.ndarray:
+def fit_score(labelled: DataFrame, lexicon: FuzzyLexicon, max_docs: int = 50_000) -> np.ndarray:
     """A logistic model of ``toxic`` on the matches, by Newton steps with a weak prior."""
-    sample = matched(_sampled(labelled, max_docs).select("toxic", "text"), terms)
+    sample = matched(_sampled(labelled, max_docs).select("toxic", "text"), lexicon)
     rows = sample.groupBy("exact", "fuzzy", "quoted").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")).toPandas()
     x, bad, n = _features(rows[["exact", "fuzzy", "quoted"]].to_numpy(float).reshape(-1, 3)), rows["bad"].to_numpy(float), rows["n"].to_numpy(float)
     prior = np.array([-2.5, 3.0, 1.0])
