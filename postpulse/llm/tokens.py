@@ -32,10 +32,10 @@ BLOCK_TOKENS = 262_144
 SCALE = 20
 LOW = np.uint64(1 << 31)
 WORD_BITS, SCALE_BITS = np.uint64(32), np.uint64(SCALE)
-#: A Python worker remembers at least this many recent words and at most twice as many, about 80 MB.
-CACHED_WORDS = 250_000
+#: A Python worker remembers at least this many recent words and at most twice as many, about 50 MB.
+CACHED_WORDS = 150_000
 #: Documents whose distinct words are looked up together.
-BATCH = 3_000
+BATCH = 1_500
 #: Letters that lower-casing and normalizing leave as they are.
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 #: Signs after a letter begin a token of their own.
@@ -146,6 +146,7 @@ def _blocks(content: str, end_id: int):
                     if total >= BLOCK_TOKENS:
                         yield row()
                         docs, ids, total, block = [], [], 0, block + 1
+                pa.default_memory_pool().release_unused()  # other jobs share the machine with this worker
         if docs:
             yield row()
     return deal
