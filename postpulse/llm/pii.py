@@ -1,14 +1,16 @@
 """Personal data by bootstrapped contextual extraction.
 
-Fixed patterns find e-mail and IP addresses, card and phone numbers.  These and
-a few written-out credentials are the seeds.  What stands before a seed is a
-lexical pattern; Spark joins patterns and the identifiers they introduce into a
-graph and scores both in turn: a pattern by the confidence of its identifiers, an
-identifier by its patterns.  Patterns that end up with high confidence then mark
-identifiers which no fixed pattern knows, as kind ``id``.
-
-Found spans never replace the fixed ones.  NULL and empty texts have no spans.
-Repeated identifiers count once for a pattern.
+Fixed patterns find e-mail and IP addresses, card and phone numbers, and secrets
+that are written out ("token = ...").  These are the seeds.  What stands before a
+seed is a lexical pattern; Spark joins patterns and the identifiers they introduce
+into a graph and scores both in turn: a pattern by the confidence of its
+identifiers, an identifier by its patterns.  A pattern that also stands before
+ordinary words, such as "the ", loses trust with each of them.  Patterns that end up
+with high confidence then mark identifiers which no fixed pattern knows, as kind ``id``.
+
+Found spans never replace the fixed ones, and numbers that look like a card or an
+address but fail its check are never marked.  NULL and empty texts have no spans, an
+empty table gives no patterns.  Repeated identifiers count once for a pattern.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from postpulse.llm.frames import stored
+from postpulse.llm.frames import broadcast_if_small, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -29,9 +31,15 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"(?<![0-9])[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-CREDENTIAL = re.compile(r"\bAKIA[0-9A-Z]{16}\b|(?<=password=)[^\s\"']{6,}|(?<=password: )[^\s\"']{6,}")
+#: Secrets are long strings with a digit after a word for them, access keys with a fixed start, and passwords.
+SECRET = re.compile(r"\b(AKIA[0-9A-Z]{16})\b|(?:[Tt]oken|TOKEN|[Ss]ecret|SECRET|[Kk]ey|KEY)[\"']?\x20?[:=]\x20?[\"']?(?=[A-Za-z_+/=-]*[0-9])([A-Za-z0-9_+/=-]{16,})"
+                    r"|(?:[Pp]assword|PASSWORD)[\"']?\x20?[:=]\x20?[\"']?([^\s\"']{6,})")
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]{0,40}[0-9])[A-Za-z0-9][A-Za-z0-9@._+-]{6,98}[A-Za-z0-9](?![A-Za-z0-9@._+-])")
 CUE = re.compile(r"[^\W\d_]+[^\w\n]{1,4}\Z")
+#: The same as Spark's functions read it, before a word of letters only.
+CUE_OF_WORD = r"(\p{L}+[^\p{L}\p{M}\p{N}_\n]{1,4})(?=\p{L}+(?:[\s.,;:!?]|$))"
+FOUND = ("doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, fixed string, "
+         "secrets string, introduced array<struct<cue:string,start:int,end:int>>")
 
 
 def _passes_luhn(digits: str) -> bool:
@@ -73,11 +81,20 @@ def _introduced(text: str) -> Iterator[tuple[str, int, int]]:
             yield cue, m.start(), m.end()
 
 
+def secret_spans(text: str) -> list[tuple[str, int, int]]:
+    return [("secret", *m.span(m.lastindex)) for m in SECRET.finditer(text)]
+
+
+def _is_refused(value: str) -> bool:
+    """Whether ``value`` has the form of a card number or an IP address; those that pass are fixed spans already."""
+    return bool(IP.fullmatch(value) or CARD.fullmatch(value) and 16 <= sum(map(str.isdigit, value)) <= 19)
+
+
 def _observed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for text in batch["text"].dropna():
-            seeds = fixed_spans(text) + [("key", m.start(), m.end()) for m in CREDENTIAL.finditer(text)]
+            seeds = fixed_spans(text) + secret_spans(text)
             places = {(start, end): cue for cue, start, end in _introduced(text)}
             begun = {start for start, _ in places}  # a seed that is such a word, or begins one, is there already
             places |= {(s, e): cue for _, s, e in seeds if s not in begun and (cue := _cue(text, s))}
@@ -86,37 +103,50 @@ def _observed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["cue", "value", "seed"])
 
 
-def learn_cues(docs: DataFrame, rounds: int = 3, least_values: int = 5, confidence: float = 0.8, most: int = 10_000) -> list[str]:
-    """Patterns that introduce at least ``least_values`` identifiers with enough confidence, the ``most`` confident ones."""
+def learn_cues(docs: DataFrame, rounds: int = 3, least_values: int = 5, confidence: float = 0.8) -> DataFrame:
+    """All patterns (cue, score) that introduce at least ``least_values`` identifiers with enough confidence."""
     seen = docs.select("text").mapInPandas(_observed, "cue string, value string, seed double")
     graph = stored(seen.groupBy("cue", F.xxhash64("value").alias("value")).agg(F.max("seed").alias("seed")))
+    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(CUE_OF_WORD), F.lit(1))).alias("cue"))
+    size = graph.groupBy("cue").agg(F.count("*").alias("n")).where(F.col("n") >= least_values)
+    sizes = stored(size.join(words.groupBy("cue").agg(F.count("*").alias("ordinary")), "cue", "left")
+                   .select("cue", (F.col("n") + 1 + F.coalesce("ordinary", F.lit(0))).alias("size")))
     values = graph.groupBy("value").agg(F.max("seed").alias("trust"))
     for _ in range(rounds):
-        cues = stored(graph.join(values, "value").groupBy("cue").agg(F.count("*").alias("n"), F.sum("trust").alias("sum"))
-                      .where(F.col("n") >= least_values).select("cue", (F.col("sum") / (F.col("n") + 1)).alias("score")))
+        cues = stored(graph.join(values, "value").groupBy("cue").agg(F.sum("trust").alias("sum"))
+                      .join(sizes, "cue").select("cue", (F.col("sum") / F.col("size")).alias("score")))
         doubt = F.exp(F.sum(F.log(F.greatest(1 - F.coalesce("score", F.lit(0.0)), F.lit(1e-9)))))
         values = graph.join(cues, "cue", "left").groupBy("value").agg(F.greatest(F.max("seed"), 1 - doubt).alias("trust"))
-    return [r["cue"] for r in cues.where(F.col("score") >= confidence).orderBy(F.desc("score"), "cue").limit(most).collect()]
-
-
-def personal_data(docs: DataFrame, cues: list[str]) -> DataFrame:
-    """Per row of ``docs`` (doc_id, text): counts by kind, ``base_sha256`` of the fixed spans, and all ``spans``."""
-    trusted = frozenset(cues)
-
-    def listed(spans: list[tuple[str, int, int]]) -> str:
-        return ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for doc, text in zip(batch["doc_id"], batch["text"]):
-                text = text or ""
-                fixed = fixed_spans(text)
-                more = [("id", s, e) for cue, s, e in _introduced(text)
-                        if cue in trusted and not any(a < e and s < b for _, a, b in fixed)]
-                counts = [sum(k == kind for k, _, _ in fixed) for kind in KINDS]
-                rows.append((doc, *counts, hashlib.sha256(listed(fixed).encode()).hexdigest(), listed(fixed + more)))
-            yield pd.DataFrame(rows, columns=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "spans"]).astype({"doc_id": "Int64"})
-
-    return docs.select("doc_id", "text").mapInPandas(
-        find, "doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, spans string")
+    return cues.where(F.col("score") >= confidence)
+
+
+def _listed(spans: list[tuple[str, int, int]]) -> str:
+    return ",".join(f"{k}:{s}:{e}" for k, s, e in spans)
+
+
+def _found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        rows = []
+        for doc, text in zip(batch["doc_id"], batch["text"]):
+            text = text or ""
+            fixed = fixed_spans(text)
+            secrets = [x for x in secret_spans(text) if not any(x[1] < e and s < x[2] for _, s, e in fixed)]
+            more = [{"cue": cue, "start": s, "end": e} for cue, s, e in _introduced(text)
+                    if not _is_refused(text[s:e]) and not any(a < e and s < b for _, a, b in fixed + secrets)]
+            counts = [sum(k == kind for k, _, _ in fixed) for kind in KINDS]
+            rows.append((doc, *counts, hashlib.sha256(_listed(fixed).encode()).hexdigest(), _listed(fixed), _listed(secrets), more))
+        yield pd.DataFrame(rows, columns=["doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", "fixed", "secrets", "introduced"]).astype({"doc_id": "Int64"})
+
+
+def personal_data(docs: DataFrame, cues: DataFrame) -> DataFrame:
+    """Per row of ``docs`` (doc_id, text): counts by kind, ``base_sha256`` of the fixed spans, and all ``spans``.
+
+    Spans are listed as kind:start:end, fixed ones first, then those that a pattern of ``cues`` (cue) introduces, then secrets.
+    """
+    found = stored(docs.select("doc_id", "text").mapInPandas(_found, FOUND).withColumn("_row", F.monotonically_increasing_id()))
+    span = F.concat_ws(":", F.lit("id"), "start", "end")
+    marked = stored(found.select("_row", F.inline("introduced")).join(broadcast_if_small(cues.select("cue")), "cue")
+                    .groupBy("_row").agg(F.array_sort(F.collect_list(F.struct("start", span.alias("span"))))["span"].alias("ids")))
+    parts = F.array(F.col("fixed"), F.array_join("ids", ","), F.col("secrets"))
+    return found.join(broadcast_if_small(marked), "_row", "left").select(
+        "doc_id", *(f"n_{k}" for k in KINDS), "base_sha256", F.array_join(F.filter(parts, lambda p: p != ""), ",").alias("spans"))
