@@ -7,7 +7,8 @@ match are then compared, so sharing that word alone never counts.  Words are low
 non-ASCII characters.
 
 NULL and empty texts have no words and no hits.  Items without words are
-ignored.  Repeated rows each get the result of their text.
+ignored.  Repeated rows each get the result of their text.  An empty table of
+documents gives an empty result, an empty benchmark no hits.
 """
 
 from __future__ import annotations
@@ -81,7 +82,9 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     """``docs`` with n_words, n_hit, item_ids, spans and ``contaminated``.
 
     A document is contaminated when at least one in ``share`` of its words is hit.
+    The new columns replace those of the same names.
     """
+    docs = docs.drop("n_hit", "item_ids", "spans")
     hits = stored(benchmark_hits(docs, benchmark, window)).withColumnRenamed("doc_id", "_doc")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     judged = (docs.withColumns({"n_words": size, "_hash": F.xxhash64("text")})

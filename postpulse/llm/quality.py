@@ -28,6 +28,9 @@ FOR, ABSTAIN, AGAINST, STRONGLY_AGAINST = 1, 0, -1, -2
 #: What the estimates are held to, so that texts which fail a single rule by far aren't taken for a variety of
 #: good ones: the least share of bad texts that pass a rule, the most good and the least bad ones that fail it by far.
 PASSED_BY_BAD, FAILED_BY_GOOD, FAILED_BY_BAD = 0.7, 0.001, 0.2
+#: These hold for a rule as long as it alone rejects at most this share of all texts by far.  One that rejects
+#: more against all others is taken to be wrong about this corpus, and only the estimates count.
+ALONE = 0.25
 #: A weak vote against a text makes it at most so many times less likely to be good.
 WEAK = 2.5
 
@@ -111,6 +114,7 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50,
     model = [start | {ABSTAIN: (1.0, 1.0)} for _ in range(rules)]
     total = sum(n for _, n in patterns)
     strength = 1.0 + 0.01 * total
+    alone = [sum(n for votes, n in patterns if votes[j] == STRONGLY_AGAINST and sum(v < 0 for v in votes) == 1) for j in range(rules)]
     for _ in range(rounds):
         mass, seen = [0.0, 0.0], [{v: [0.0, 0.0] for v in start} for _ in range(rules)]
         for votes, n in patterns:
@@ -122,6 +126,9 @@ def fit_votes(patterns: list[tuple[tuple[int, ...], int]], rounds: int = 50,
         prior = min(0.9, max(0.5, (mass[0] + 0.8 * strength) / (total + strength))) if total else prior
         for j in range(rules):
             good, bad = ({v: (seen[j][v][s] + strength * start[v][s]) / (mass[s] + strength) for v in start} for s in (0, 1))
+            if alone[j] > ALONE * total:
+                model[j] = {v: (good[v], bad[v]) for v in start} | {ABSTAIN: (1.0, 1.0)}
+                continue
             weak = bad[AGAINST]
             model[j] = {FOR: (good[FOR], max(bad[FOR], PASSED_BY_BAD)), ABSTAIN: (1.0, 1.0),
                         AGAINST: (min(max(good[AGAINST], weak / WEAK), weak), weak),
@@ -136,9 +143,12 @@ def posterior(votes: tuple[int, ...], prior: float, model: list[dict[int, tuple[
 
 
 def judge_quality(docs: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` with the counts, ``base_failed``, the ``quality`` probability and ``kept``."""
+    """``docs`` without the text, with the counts, ``base_failed``, the ``quality`` probability and ``kept``.
+
+    These replace columns of the same names.
+    """
     n = F.col("n_words")
-    votes = rule_votes()
+    votes = {f"_{name}": vote for name, vote in rule_votes().items()}
     counted = with_counts(docs).withColumns(votes)
     counted = stored(counted.drop("text")) if "text" in docs.columns else counted
     patterns = [(tuple(r[v] for v in votes), r["count"]) for r in counted.groupBy(*votes).count().collect()]

@@ -143,7 +143,12 @@ def _matches(text: str | None, lexicon: FuzzyLexicon, known: dict[str, tuple[str
 
 
 def matched(docs: DataFrame, lexicon: FuzzyLexicon, model: np.ndarray | None = None) -> DataFrame:
-    """``docs`` (doc_id, ...) with the sums of their matches and, given a ``model``, their score."""
+    """``docs`` (text, ...) without the text, with the sums of their matches and, given a ``model``, their score.
+
+    The new columns replace those of the same names.
+    """
+    docs = docs.drop("exact", "fuzzy", "quoted", "score")
+
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = {}
         for batch in batches:
