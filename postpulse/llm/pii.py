@@ -17,12 +17,13 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
 
-from postpulse.llm.frames import broadcast_if_small, stored
+from postpulse.llm.frames import BROADCAST_ROWS, broadcast_if_small, stored
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -36,8 +37,8 @@ SECRET = re.compile(r"\b(AKIA[0-9A-Z]{16})\b|(?:[Tt]oken|TOKEN|[Ss]ecret|SECRET|
                     r"|(?:[Pp]assword|PASSWORD)[\"']?\x20?[:=]\x20?[\"']?([^\s\"']{6,})")
 IDENTIFIER = re.compile(r"(?<![A-Za-z0-9@._+-])(?=[A-Za-z@._+-]{0,40}[0-9])[A-Za-z0-9][A-Za-z0-9@._+-]{6,98}[A-Za-z0-9](?![A-Za-z0-9@._+-])")
 CUE = re.compile(r"[^\W\d_]+[^\w\n]{1,4}\Z")
-#: The same as Spark's functions read it, before a word of letters only.
-CUE_OF_WORD = r"(\p{L}+[^\p{L}\p{M}\p{N}_\n]{1,4})(?=\p{L}+(?:[\s.,;:!?]|$))"
+#: The same before a word of letters only, in a whole text.
+CUE_OF_WORD = re.compile(r"[^\W\d_]+[^\w\n]{1,4}(?=[^\W\d_]+(?:[\s.,;:!?]|\Z))")
 FOUND = ("doc_id bigint, n_email bigint, n_ip bigint, n_card bigint, n_phone bigint, base_sha256 string, fixed string, "
          "secrets string, introduced array<struct<cue:string,start:int,end:int>>")
 
@@ -103,13 +104,29 @@ def _observed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["cue", "value", "seed"])
 
 
+def _before_words(wanted: frozenset[str] | None):
+    """How often patterns, all or only the ``wanted`` ones, stand before ordinary words."""
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: Counter[str] = Counter()
+        for batch in batches:
+            for text in batch["text"].dropna():
+                found = CUE_OF_WORD.findall(text.lower())
+                seen.update(found if wanted is None else filter(wanted.__contains__, found))
+            if len(seen) > 200_000:
+                yield pd.DataFrame(seen.items(), columns=["cue", "n"])
+                seen.clear()
+        yield pd.DataFrame(seen.items(), columns=["cue", "n"]).astype({"n": "int64"})
+    return count
+
+
 def learn_cues(docs: DataFrame, rounds: int = 3, least_values: int = 5, confidence: float = 0.8) -> DataFrame:
     """All patterns (cue, score) that introduce at least ``least_values`` identifiers with enough confidence."""
     seen = docs.select("text").mapInPandas(_observed, "cue string, value string, seed double")
     graph = stored(seen.groupBy("cue", F.xxhash64("value").alias("value")).agg(F.max("seed").alias("seed")))
-    words = docs.select(F.explode(F.regexp_extract_all(F.lower("text"), F.lit(CUE_OF_WORD), F.lit(1))).alias("cue"))
-    size = graph.groupBy("cue").agg(F.count("*").alias("n")).where(F.col("n") >= least_values)
-    sizes = stored(size.join(words.groupBy("cue").agg(F.count("*").alias("ordinary")), "cue", "left")
+    sizes = stored(graph.groupBy("cue").agg(F.count("*").alias("n")).where(F.col("n") >= least_values))
+    few = [r["cue"] for r in sizes.select("cue").limit(BROADCAST_ROWS + 1).collect()]
+    words = docs.select("text").mapInPandas(_before_words(frozenset(few) if len(few) <= BROADCAST_ROWS else None), "cue string, n bigint")
+    sizes = stored(sizes.join(words.groupBy("cue").agg(F.sum("n").alias("ordinary")), "cue", "left")
                    .select("cue", (F.col("n") + 1 + F.coalesce("ordinary", F.lit(0))).alias("size")))
     values = graph.groupBy("value").agg(F.max("seed").alias("trust"))
     for _ in range(rounds):

@@ -43,6 +43,8 @@ def test_secrets_and_cues_before_ordinary_words(spark, monkeypatch):
     assert found[1] == f"ip:4:12,secret:{start}:{len(rows[0][1]) - 1}"
     assert (found[50], found[51], found[52], found[53]) == ("id:9:19", "", "", "")
     monkeypatch.setattr(pii, "broadcast_if_small", lambda table: table)  # as with more patterns than can be broadcast
+    monkeypatch.setattr(pii, "BROADCAST_ROWS", 0)
+    assert sorted(pii.learn_cues(docs).collect()) == sorted(cues.collect())
     assert {r["doc_id"]: r["spans"] for r in pii.personal_data(docs, cues).collect()} == found
 
 
