@@ -1,14 +1,16 @@
 """Main text of web pages by comparing pages that are neighbours by URL.
 
-What the markup itself names is settled page by page: scripts, styles, menus,
-headers, footers, sidebars, forms, adverts, notices and reader comments are never
-text, and the other lines of an ``article`` or ``main`` element always are.
-
-Pages without such an element are compared with another page of their host.  The
-host's pages are put in order of their URL path, and the nearest one beyond a run of
-near copies is taken.  The text lines of both are aligned by longest common
-subsequence, and the lines that they share are template and go.  A page that has only
-near copies keeps its lines.
+Scripts, styles and what the markup names as menus, headers, footers, sidebars, forms,
+adverts, notices or reader comments are never text.  The other lines of every page are
+compared with those of another page of its host.  The host's pages are put in order of
+their URL path, and the nearest one beyond a run of near copies is taken.  The lines of
+both are aligned by longest common subsequence, and those that they share are template.
+A page that has only near copies keeps its lines.
+
+Template lines go, except for prose inside of an ``article`` or ``main`` element: two
+articles may quote the same passage or name the same licence.  There only shared lines
+that are links as a whole go, such as the menu of a series.  What is left of such an
+element is the page's text; a page without one keeps its other lines.
 
 Only hashes of lines are compared and shuffled, and the order of the pages is that of
 the whole table, so results don't depend on how it is partitioned.
@@ -23,8 +25,9 @@ import re
 import zlib
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
+from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, functions as F
@@ -74,23 +77,37 @@ def _ends(skipped: str, name: str, closing: bool, inner: int) -> bool:
     return False
 
 
-def page_lines(html: str | None) -> tuple[list[str], list[str]]:
-    """The text blocks inside and outside of a page's main element, without what is never text."""
+class Line(NamedTuple):
+    text: str
+    main: bool  #: inside of the page's main element
+    link: bool  #: nothing but links
+
+
+def all_lines(html: str | None) -> list[Line]:
+    """The text blocks of a page in order, without what is never text."""
     html = html or ""
-    blocks: dict[bool, list[str]] = {True: [], False: []}
+    lines: list[Line] = []
     parts: list[str] = []
+    linked, prose = False, False
     skipped, depth, inner, main, at = "", 0, 0, 0, 0
 
+    def add(text: str) -> None:
+        nonlocal prose
+        parts.append(unescape(text))
+        prose = prose or not linked and not parts[-1].isspace() and parts[-1] != ""
+
     def close() -> None:
+        nonlocal prose
         if line := " ".join("".join(parts).split()):
-            blocks[main > 0].append(line)
+            lines.append(Line(line, main > 0, not prose))
         parts.clear()
+        prose = False
 
     position = 0
     while tag := TAG.search(html, position):
         position = tag.end()
         if not skipped:
-            parts.append(unescape(html[at:tag.start()]))
+            add(html[at:tag.start()])
         at = tag.end()
         if tag[2] is None:
             continue
@@ -123,12 +140,20 @@ def page_lines(html: str | None) -> tuple[list[str], list[str]]:
             skipped, depth, inner = name, 1, 0
         elif name == "br":
             parts.append(" ")
+        elif name == "a":
+            linked = not closing and "href" in tag[3].lower()
         elif name not in INLINE:
             close()
     if not skipped:
-        parts.append(unescape(html[at:]))
+        add(html[at:])
     close()
-    return blocks[True], blocks[False]
+    return lines
+
+
+def page_lines(html: str | None, template: Collection[int] = ()) -> tuple[list[str], list[str]]:
+    """The text blocks inside and outside of a page's main element, without those at the ``template`` places."""
+    left = [line for i, line in enumerate(all_lines(html)) if i not in template]
+    return [line.text for line in left if line.main], [line.text for line in left if not line.main]
 
 
 def shared_places(lines: list, other: list) -> list[int]:
@@ -155,16 +180,26 @@ def shared_places(lines: list, other: list) -> list[int]:
     return [*range(first), *reversed(middle), *range(len(lines) - last, len(lines))]
 
 
+def _outline(line: Line) -> int:
+    """A line's length, kind and checksum in one number."""
+    return len(line.text) << 34 | line.main << 33 | line.link << 32 | zlib.crc32(line.text.encode("utf-8", "replace"))
+
+
 def _outlined(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each line outside of the main element as its length and checksum in one number."""
     for batch in batches:
-        found = [page_lines(html) for html in batch["html"]]
-        lines = [[len(line) << 32 | zlib.crc32(line.encode("utf-8", "replace")) for line in other] for _, other in found]
-        yield batch.drop(columns="html").assign(lines=lines, open=[not main for main, _ in found])
+        yield batch.drop(columns="html").assign(lines=[[_outline(line) for line in all_lines(html)] for html in batch["html"]])
 
 
 def _shared_size(lines: list[int], shared: list[int]) -> int:
-    return sum(lines[i] >> 32 for i in shared)
+    return sum(lines[i] >> 34 for i in shared)
+
+
+def _dropped(lines: list[int], shared: list[int]) -> list[int]:
+    """The ``shared`` places that go; lines outside of a main element count only if nothing else is left."""
+    inside = [bool(line >> 33 & 1) for line in lines]
+    gone = [i for i in shared if not inside[i] or lines[i] >> 32 & 1]
+    inner = [i for i in gone if inside[i]]
+    return inner if sum(inside) > len(inner) else gone
 
 
 def _copied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -176,18 +211,19 @@ def _copied(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _aligned(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The places of the lines that each page shares with the ``other`` one."""
+    """The places of the lines that go because each page shares them with the ``other`` one."""
     for batch in batches:
-        yield batch[["host", "lines"]].assign(shared=[shared_places(list(a), list(b)) for a, b in zip(batch["lines"], batch["other"])])
+        pairs = [(list(a), list(b)) for a, b in zip(batch["lines"], batch["other"])]
+        yield batch[["host", "lines"]].assign(shared=[_dropped(a, shared_places(a, b)) for a, b in pairs])
 
 
 def template_lines(outlines: DataFrame) -> DataFrame:
-    """The places of template lines, ``shared``, for each host and distinct list of ``lines`` of open pages.
+    """The places of template lines, ``shared``, for each host and distinct list of ``lines`` that has some.
 
-    ``outlines`` has host, path, lines and open (no main element) of each page.
+    ``outlines`` has host, path and lines of each page.
     """
-    distinct = outlines.where(F.size("lines") > 0).groupBy("host", "lines").agg(F.min("path").alias("path"), F.max("open").alias("open"))
-    placed = stored(dense_index(distinct, ["host"], ["path", "lines"], "place").select("host", "place", "lines", "open"))
+    distinct = outlines.where(F.size("lines") > 0).groupBy("host", "lines").agg(F.min("path").alias("path"))
+    placed = stored(dense_index(distinct, ["host"], ["path", "lines"], "place").select("host", "place", "lines"))
     before = placed.select("host", (F.col("place") - 1).alias("place"), F.col("lines").alias("other"))
     copies = stored(placed.join(before, ["host", "place"]).select("host", "place", "lines", "other")
                     .mapInPandas(_copied, "host string, place bigint, copy boolean"))
@@ -202,7 +238,7 @@ def template_lines(outlines: DataFrame) -> DataFrame:
         steps = stored(steps.where("not copy").union(moved))
     nearest = steps.groupBy("host", "place").agg(F.min_by("to", F.struct(F.abs(F.col("to") - F.col("place")), "way")).alias("_to"))
     others = placed.select("host", F.col("place").alias("_to"), F.col("lines").alias("other"))
-    return (placed.where("open").join(nearest, ["host", "place"]).join(others, ["host", "_to"]).select("host", "lines", "other")
+    return (placed.join(nearest, ["host", "place"]).join(others, ["host", "_to"]).select("host", "lines", "other")
             .mapInPandas(_aligned, "host string, lines array<bigint>, shared array<int>").where(F.size("shared") > 0))
 
 
@@ -210,9 +246,8 @@ def _written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         texts = []
         for html, shared in zip(batch["html"], batch["shared"]):
-            main, other = page_lines(html)
-            gone = frozenset() if shared is None else frozenset(shared)
-            texts.append("\n".join(main or [line for i, line in enumerate(other) if i not in gone]))
+            main, other = page_lines(html, frozenset() if shared is None else frozenset(shared))
+            texts.append("\n".join(main or other))
         yield batch[["page_id", "url"]].assign(text=texts).astype({"page_id": "Int64"})
 
 
@@ -224,10 +259,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """``pages`` (page_id, url, html) as page_id, url and the main ``text``, its blocks joined by newlines."""
     pages = pages.select("page_id", "url", "html")
     placed = pages.select("html", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"), _row_key().alias("key"))
-    outlines = stored(placed.mapInPandas(_outlined, "host string, path string, key bigint, lines array<bigint>, open boolean"))
-    if outlines.where("open and size(lines) > 0").isEmpty():  # the markup has settled all pages
-        return pages.withColumn("shared", F.lit(None).cast("array<int>")).mapInPandas(_written, TEXTS)
+    outlines = stored(placed.mapInPandas(_outlined, "host string, path string, key bigint, lines array<bigint>"))
     template = template_lines(outlines)
-    gone = stored(outlines.where("open").join(template, ["host", "lines"]).select("key", "shared").dropDuplicates(["key"]))
+    gone = stored(outlines.join(template, ["host", "lines"]).select("key", "shared").dropDuplicates(["key"]))
     return (pages.withColumn("key", _row_key()).join(broadcast_if_small(gone, 20_000), "key", "left").drop("key")
             .mapInPandas(_written, TEXTS))

@@ -53,5 +53,17 @@ def test_template_goes_however_the_table_is_partitioned(spark):
         assert len(found) == len(rows) and {r["page_id"]: r["text"] for r in found} == wanted
 
 
+def test_articles_are_compared_too(spark):
+    def page(i, rest=""):
+        return f"<article><p><a href='/series'>All parts of the series</a></p><p>Part {i} tells of {i * i} things</p><p>Free to copy</p>{rest}</article>"
+
+    rows = [(i, f"http://a.org/{i}", page(i)) for i in range(5)]
+    rows += [(5, "http://a.org/5", page(5, "<p>See <a href='/6'>the next part</a></p>")), (6, "http://b.org/", page(6))]
+    found = {r["page_id"]: r["text"] for r in pages.main_text(spark.createDataFrame(rows, SCHEMA)).collect()}
+    wanted = {i: f"Part {i} tells of {i * i} things\nFree to copy" for i in range(6)}
+    wanted[5] += "\nSee the next part"
+    assert found == wanted | {6: "All parts of the series\nPart 6 tells of 36 things\nFree to copy"}  # nothing to compare with
+
+
 def test_no_pages(spark):
     assert pages.main_text(spark.createDataFrame([], SCHEMA)).count() == 0
