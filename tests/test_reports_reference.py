@@ -56,6 +56,15 @@ def test_titles_named_in_words_and_hashtags(spark):
         assert found == expected
 
 
+def test_titles_of_common_words_are_filed_apart(spark):
+    from itertools import permutations
+
+    from postpulse.operators.mentions import phrase_index, title_phrases
+    names = [" ".join(pair) for pair in permutations("abcdefgh", 2)] + ["a"]
+    index = phrase_index(title_phrases(spark.createDataFrame(list(enumerate(names)), "id bigint, title string")))
+    assert sorted((r["token"], r["phrase"]) for r in index.where("in_words").collect()) == sorted(zip(names, names))
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize(("name", "package"), [
     ("activity_peaks", "operators"), ("weekly_rising_words", "operators"), ("posts_with_profile_then", "plans")])
