@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 PROFILE = 400
 UNKNOWN = "und"
+#: Characters whose n-grams are counted together, which bounds the memory of a task.
+COUNTED_AT_ONCE = 500_000
 #: A text is in none of the learned languages if it scores less than this share of the lowest scores of labelled texts.
 BELOW_LOWEST = 0.8
 #: The most that can be asked of a text: few labelled texts fit their own profiles far better than other texts do.
@@ -48,21 +50,19 @@ def ranked_grams(text: str | None) -> tuple[np.ndarray, np.ndarray]:
 
 def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for lang, texts in batch.groupby("lang")["text"]:
-            grams, counts = ranked_grams("\n".join(texts.dropna()))
+        part = batch["text"].str.len().cumsum() // COUNTED_AT_ONCE
+        for (lang, _), texts in batch.groupby(["lang", part])["text"]:
+            grams, counts = ranked_grams("\n".join(texts))
             yield pd.DataFrame({"lang": lang, "gram": grams.view(np.int64), "n": counts})
 
 
-def _sampled(labelled: DataFrame, max_docs: int) -> DataFrame:
-    known = labelled.where("lang is not null and text is not null")
-    part = int(1_000_000 * min(1.0, max_docs / max(known.count(), 1)))
-    return known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < part)
+def _known(labelled: DataFrame) -> DataFrame:
+    return labelled.where("lang is not null and text is not null")
 
 
-def learn_profiles(labelled: DataFrame, max_docs: int = 20_000, size: int = PROFILE) -> dict[str, np.ndarray]:
-    """Profiles of the languages in ``labelled`` (text, lang), from a seeded sample of about ``max_docs`` rows."""
-    sample = _sampled(labelled, max_docs).select("text", "lang")
-    counts = sample.mapInPandas(_counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+def learn_profiles(labelled: DataFrame, size: int = PROFILE) -> dict[str, np.ndarray]:
+    """Profiles of the languages in ``labelled`` (text, lang), from all of its texts."""
+    counts = _known(labelled).select("text", "lang").mapInPandas(_counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     rows = counts.withColumn("place", place).where(F.col("place") <= size).orderBy("lang", "place").collect()
     found: dict[str, list[int]] = {}
@@ -101,13 +101,15 @@ def identify(docs: DataFrame, profiles: dict[str, np.ndarray]) -> DataFrame:
     return docs.select("doc_id", "text").mapInPandas(judged, "doc_id bigint, lang_pred string, score double")
 
 
-def least_score(labelled: DataFrame, profiles: dict[str, np.ndarray], max_docs: int = 5_000) -> float:
-    """The score that a text in one of the languages of ``profiles`` reaches, from a seeded sample of ``labelled`` (doc_id, text, lang).
+def least_score(labelled: DataFrame, profiles: dict[str, np.ndarray]) -> float:
+    """The score that a text in one of the languages of ``profiles`` reaches, from all texts of ``labelled`` (doc_id, text, lang).
 
     One in a thousand labelled texts may score less, so that a few wrong labels don't let every text pass.
     """
-    scores = identify(_sampled(labelled, max_docs), profiles).where(F.col("lang_pred") != UNKNOWN)
-    lowest = scores.agg(F.percentile("score", F.lit(0.001))).first()[0]
+    scores = identify(_known(labelled), profiles).where(F.col("lang_pred") != UNKNOWN)
+    # Counted by ten-thousandths, so that the percentile never has to hold more than 10,001 scores.
+    counts = scores.groupBy((F.floor(F.col("score") * 10_000) / 10_000).alias("score")).agg(F.count(F.lit(1)).alias("n"))
+    lowest = counts.agg(F.percentile("score", F.lit(0.001), F.col("n"))).first()[0]
     return min(MOST_ASKED, BELOW_LOWEST * (lowest or 0.0))
 
 

@@ -1,6 +1,7 @@
 """Corpus operators against plain versions of themselves, on small rows made up here, odd ones included."""
 
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -102,6 +103,17 @@ def test_texts_in_unlearned_languages_go(spark):
     assert {r["doc_id"] for r in kept.collect()} == {1, 2, 4, 5}
 
 
+def test_languages_are_learned_from_every_text(spark):
+    rng = random.Random(1)
+    texts = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", range(27, 0, -1), k=rng.randrange(3, 40))) for _ in range(25_000)]  # made-up words
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").withColumn("lang", F.lit("xx"))
+    profiles = language.learn_profiles(docs)
+    assert np.array_equal(profiles["xx"], language.ranked_grams("\n".join(texts))[0][:language.PROFILE])
+    scores = [r["score"] for r in language.identify(docs, profiles).where("lang_pred = 'xx'").collect()]
+    lowest = language.BELOW_LOWEST * np.percentile(scores, 0.1)
+    assert lowest < language.MOST_ASKED and lowest - 1e-4 <= language.least_score(docs, profiles) <= lowest
+
+
 def test_token_file_round_trip(spark, docs, scratch):
     from tokenizers import Tokenizer
     file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
